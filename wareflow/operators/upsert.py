@@ -86,3 +86,21 @@ def upsert_table(
                    keys, update_cols, order_by)
     merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
     tables.overwrite_partitions(merged, path, [partition_col])
+
+
+def upsert_whole_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    updates: DataFrame,
+    keys: Sequence[str],
+    update_cols: Sequence[str],
+    order_by: Sequence[str | Column] | None = None,
+) -> None:
+    """Upsert into an unpartitioned table whose size is bounded by its key domain (for
+    example one row per country). The merged rows are checkpointed before the overwrite."""
+    tables.ensure_table(spark, path, schema)
+    stored = spark.read.schema(schema).parquet(path)
+    merged = merge(stored, updates, keys, update_cols, order_by).select(*schema.fieldNames())
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
