@@ -139,27 +139,51 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def coin_versions(payloads: DataFrame) -> DataFrame:
-    """Coin versions of the accepted payloads: the last occurrence of each id per payload.
-
-    Columns: ``payload_id, landed_at, snapshot_ts, coin_id, symbol, name, raw, element``.
+def flatten_payloads(payloads: DataFrame) -> DataFrame:
+    """Parse every payload once: refused payloads keep one row with their ``reason``;
+    accepted payloads give one row per element (``pos``, id, symbol, name, JSON text), or one
+    row with null ``pos`` when the array is empty. All columns are plain strings and numbers,
+    so the result can be cached and reused by every step of a load.
     """
-    parsed = parse_payloads(payloads.select("payload_id", "snapshot_ts", "landed_at", "body")).where(
-        F.col("reason").isNull()
+    parsed = parse_payloads(payloads.select("payload_id", "snapshot_ts", "landed_at", "body"))
+    accepted_elements = F.when(F.col("reason").isNull(), F.col(pl.ELEMENTS))
+    exploded = parsed.select(
+        "payload_id", "snapshot_ts", "landed_at", "reason",
+        F.posexplode_outer(accepted_elements).alias("pos", "element"),
     )
-    elements = pl.explode_elements(parsed, ["payload_id", "landed_at", "snapshot_ts"]).select(
+    e = F.col("element")
+    return exploded.select(
         "payload_id",
-        "landed_at",
         "snapshot_ts",
+        "landed_at",
+        "reason",
         "pos",
-        pl.text_at(F.col("element"), "$.id").alias("coin_id"),
-        pl.text_at(F.col("element"), "$.symbol").alias("symbol"),
-        pl.text_at(F.col("element"), "$.name").alias("name"),
-        pl.as_json(F.col("element")).alias("raw"),
+        pl.text_at(e, "$.id").alias("coin_id"),
+        pl.text_at(e, "$.symbol").alias("symbol"),
+        pl.text_at(e, "$.name").alias("name"),
+        pl.as_json(e).alias("raw"),
     )
+
+
+def versions_of(flat: DataFrame) -> DataFrame:
+    """Coin versions of a flattened load: the last occurrence of each id per payload."""
+    elements = flat.where(F.col("reason").isNull() & F.col("pos").isNotNull()).drop("reason")
     return latest_per_key(elements, ["payload_id", "coin_id"], ["pos"]).drop("pos")
 
 
+def rejects_of(flat: DataFrame) -> DataFrame:
+    """Refused payloads of a flattened load (one row each)."""
+    return flat.where(F.col("reason").isNotNull()).select("payload_id", "snapshot_ts", "landed_at", "reason")
+
+
+def coin_versions(payloads: DataFrame) -> DataFrame:
+    """Coin versions of the accepted payloads: the last occurrence of each id per payload.
+
+    Columns: ``payload_id, snapshot_ts, landed_at, coin_id, symbol, name, raw``.
+    """
+    return versions_of(flatten_payloads(payloads))
+
+
 def _landing_order() -> list[Column]:
     return [F.col("landed_at"), F.col("payload_id")]
 
@@ -230,7 +254,7 @@ def newest_valid_facts(versions: DataFrame) -> DataFrame:
     """Per key, the fact derived from its newest valid version (landing order)."""
     derived = derive_facts(versions).where(F.col("reason").isNull())
     newest = latest_per_key(
-        derived.drop("element", "reason"), KEYS, _landing_order()
+        derived.drop("reason"), KEYS, _landing_order()
     ).withColumn("reason", F.lit(None).cast("string"))
     return typed_facts(newest)
 
@@ -243,11 +267,11 @@ def load_counts(payloads: DataFrame) -> DataFrame:
     contributes ``valid - previous valid`` of its key, and a running sum of these changes
     over the payloads of the snapshot (in landing order) gives the count after every run.
     """
-    parsed = parse_payloads(payloads.select("payload_id", "snapshot_ts", "landed_at", "body")).where(
-        F.col("reason").isNull()
+    flat = flatten_payloads(payloads)
+    accepted = flat.where(F.col("reason").isNull()).groupBy("payload_id").agg(
+        F.first("snapshot_ts").alias("snapshot_ts"), F.first("landed_at").alias("landed_at")
     )
-    accepted = parsed.select("payload_id", "snapshot_ts", "landed_at")
-    versions = coin_versions(payloads).select("payload_id", "landed_at", *KEYS, "symbol", "name", "raw")
+    versions = versions_of(flat).select("payload_id", "landed_at", *KEYS, "symbol", "name", "raw")
     judged = derive_facts(versions).select(
         "payload_id", "landed_at", *KEYS, F.when(F.col("reason").isNull(), 1).otherwise(0).alias("valid")
     )
@@ -314,27 +338,27 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, warehouse: MarketWar
     run_ts = F.current_timestamp()
     payloads = payloads.select("payload_id", "snapshot_ts", "landed_at", "body")
 
-    rejects = payload_rejects(payloads).withColumn(PARTITION, as_date(F.col("landed_at")))
-    upserts.upsert_table(
-        spark, warehouse.quarantine, _with_partition(QUARANTINE_SCHEMA), rejects,
-        ["payload_id"], ["snapshot_ts", "landed_at", "reason"], PARTITION,
-    )
-
-    versions = coin_versions(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = flatten_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rejects = rejects_of(flat).withColumn(PARTITION, as_date(F.col("landed_at")))
+        upserts.upsert_table(
+            spark, warehouse.quarantine, _with_partition(QUARANTINE_SCHEMA), rejects,
+            ["payload_id"], ["snapshot_ts", "landed_at", "reason"], PARTITION,
+        )
+        versions = versions_of(flat)
         staged = stage(versions, run_ts).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
         _check_keys(staged, "staging")
         upserts.upsert_table(
             spark, warehouse.staging, _with_partition(STAGING_SCHEMA), staged,
             KEYS, ["symbol", "name", "raw"], PARTITION,
         )
-        facts = newest_valid_facts(versions.drop("element")).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
+        facts = newest_valid_facts(versions).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
         upserts.upsert_table(
             spark, warehouse.facts, _with_partition(FACT_SCHEMA), facts,
             KEYS, ["symbol", "name", *MEASURES], PARTITION,
         )
     finally:
-        versions.unpersist()
+        flat.unpersist()
 
 
 def read_facts(spark: SparkSession, warehouse: MarketWarehouse) -> DataFrame:

@@ -31,6 +31,15 @@ def load_tables(spark: SparkSession, base: str, names: Iterable[str]) -> dict[st
     return {name: load(spark, base, name) for name in names}
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Route each output partition's rows to few tasks before a partitioned write.
+
+    Without this, every task writes a file into every partition it holds rows for. The
+    ``rebalance`` hint lets adaptive execution split large partitions and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def materialize(
     df: DataFrame,
     path: str,
@@ -44,6 +53,8 @@ def materialize(
     """
     if sort_by:
         df = df.orderBy(*sort_by)
+    else:
+        df = _rebalanced(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -52,7 +63,7 @@ def materialize(
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the table at ``path`` without deduplicating; a rerun repeats rows."""
-    writer = df.write.mode("append")
+    writer = _rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -61,7 +72,8 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for; keep all others."""
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -175,33 +175,52 @@ def read_countries(spark: SparkSession, target: CountryTables) -> DataFrame:
 # Order lines
 
 
-def _day_filter(days: list) -> F.Column:
-    known = [d for d in days if d is not None]
-    cond = F.col(LINE_DAY).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(LINE_DAY).isNull()
+# Line tables are partitioned so that a batch's anti-join reads only what it could repeat.
+# Repeated exports are identical rows, so both layouts put a repeat in the same partition:
+# by ``row_id`` range for a plain line table, or by calendar day when per-day reports are
+# recomputed from it.
+ROW_BUCKET = "row_bucket"
+ROWS_PER_BUCKET = 10_000_000
+
+
+def by_row_bucket() -> tuple[str, F.Column]:
+    """Partition lines by ``row_id`` range (``ROWS_PER_BUCKET`` ids per partition)."""
+    return ROW_BUCKET, F.floor(F.col("row_id") / F.lit(ROWS_PER_BUCKET)).cast("long")
+
+
+def by_day() -> tuple[str, F.Column]:
+    """Partition lines by the calendar date of ``created_at``."""
+    return LINE_DAY, F.to_date("created_at")
+
+
+def _values_filter(col: str, values: list) -> F.Column:
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
     return cond
 
 
-def append_new_lines(spark: SparkSession, batch: DataFrame, path: str) -> list:
+def append_new_lines(
+    spark: SparkSession, batch: DataFrame, path: str, layout: tuple[str, F.Column] | None = None
+) -> list:
     """Append the batch's lines whose ``row_id`` is not in the line table yet.
 
-    The line table is partitioned by the line's date; a repeated line is an identical row,
-    so it has the same date, and only the batch's dates are read for the anti-join. Returns
-    the batch's dates (a short list: calendar days).
+    Only the partitions the batch maps to are read for the anti-join. Returns those
+    partition values (a short list: id ranges or calendar days).
     """
-    lines = batch.select(*LINE_SCHEMA.fieldNames()).dropDuplicates(["row_id"]).withColumn(
-        LINE_DAY, F.to_date("created_at")
-    )
-    days = [r[0] for r in lines.select(LINE_DAY).distinct().collect()]
-    if not days:
-        return days
-    with_day = StructType([*LINE_SCHEMA.fields, StructField(LINE_DAY, DateType())])
-    tables.ensure_table(spark, path, with_day, [LINE_DAY])
-    stored = spark.read.schema(with_day).parquet(path).where(_day_filter(days)).select("row_id")
+    part_col, part_expr = layout or by_row_bucket()
+    lines = batch.select(*LINE_SCHEMA.fieldNames()).dropDuplicates(["row_id"]).withColumn(part_col, part_expr)
+    values = [r[0] for r in lines.select(part_col).distinct().collect()]
+    if not values:
+        return values
+    part_type = DateType() if part_col == LINE_DAY else LongType()
+    stored_schema = StructType([*LINE_SCHEMA.fields, StructField(part_col, part_type)])
+    tables.ensure_table(spark, path, stored_schema, [part_col])
+    stored = spark.read.schema(stored_schema).parquet(path).where(_values_filter(part_col, values)).select("row_id")
     fresh = lines.join(stored, "row_id", "left_anti")
-    tables.append(fresh, path, [LINE_DAY])
-    return days
+    tables.append(fresh, path, [part_col])
+    return values
 
 
 def load_order_lines(
@@ -239,7 +258,7 @@ def sales_by_category_batch(
     spark: SparkSession, batch: DataFrame, lines_path: str, result_path: str, menu_items: DataFrame
 ) -> None:
     """Add the batch's new lines, then recompute and replace the days the batch touches."""
-    days = append_new_lines(spark, batch, lines_path)
+    days = append_new_lines(spark, batch, lines_path, by_day())
     dated = [d for d in days if d is not None]
     if not dated:
         return
