@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wareflow import session
 from wareflow.operators.windows import latest_per_key
 from wareflow.sources import tables
 
@@ -78,14 +80,23 @@ def upsert_table(
     the write never reads the files it replaces.
     """
     tables.ensure_table(spark, path, schema, [partition_col])
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-    merged = merge(stored, updates.select(*[c for c in schema.fieldNames() if c in updates.columns]),
-                   keys, update_cols, order_by)
-    merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    tables.overwrite_partitions(merged, path, [partition_col])
+    updates = updates.select(*[c for c in schema.fieldNames() if c in updates.columns]).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    staging = None
+    try:
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
+        merged = merge(stored, updates, keys, update_cols, order_by)
+        staging = session.new_run_dir(spark, "upsert_staging")
+        tables.materialize(merged.select(*schema.fieldNames()), staging)
+        tables.overwrite_partitions(spark.read.schema(schema).parquet(staging), path, [partition_col])
+    finally:
+        updates.unpersist()
+        if staging is not None:
+            tables.remove_own(spark, staging)
 
 
 def upsert_whole_table(
@@ -102,5 +113,9 @@ def upsert_whole_table(
     tables.ensure_table(spark, path, schema)
     stored = spark.read.schema(schema).parquet(path)
     merged = merge(stored, updates, keys, update_cols, order_by).select(*schema.fieldNames())
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+    staging = session.new_run_dir(spark, "upsert_staging")
+    tables.materialize(merged, staging)
+    try:
+        tables.materialize(spark.read.schema(schema).parquet(staging), path)
+    finally:
+        tables.remove_own(spark, staging)

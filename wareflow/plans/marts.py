@@ -95,23 +95,31 @@ def summarize_items(items: DataFrame) -> DataFrame:
     )
 
 
-def order_items_summary(orders_stg: DataFrame, lines_stg: DataFrame) -> DataFrame:
-    """Per order with lines: gross sales and total discount.
-
-    Equal to summing ``order_items`` per order, but the lines are summed first (partial
-    aggregation before the shuffle) and then kept only where the order exists.
-    """
+def summarize_lines(lines_stg: DataFrame) -> DataFrame:
+    """Per order key of the staged lines: gross sales and summed per-line discounts."""
     per_line = lines_stg.select(
         "order_key",
         "extended_price",
         discounted_amount(F.col("extended_price"), F.col("discount_percentage")).alias("item_discount_amount"),
     )
-    summary = summarize_items(per_line)
-    return summary.join(orders_stg.select("order_key"), "order_key", "left_semi")
+    return summarize_items(per_line)
+
+
+def order_items_summary(orders_stg: DataFrame, lines_stg: DataFrame) -> DataFrame:
+    """Per order with lines: gross sales and total discount.
+
+    Equal to summing ``order_items`` per order: the lines are summed per order key and then
+    kept only where the order exists.
+    """
+    return summarize_lines(lines_stg).join(orders_stg.select("order_key"), "order_key", "left_semi")
 
 
 def fct_orders(orders_stg: DataFrame, summary: DataFrame, sort: bool = True) -> DataFrame:
-    """Each order that has lines: its staged columns plus gross sales and discount totals."""
+    """Each order that has lines: its staged columns plus gross sales and discount totals.
+
+    ``summary`` may be ``summarize_lines`` of all staged lines: the inner join with the orders
+    drops keys without an order, so the lines need no separate semi-join.
+    """
     out = orders_stg.join(summary, "order_key", "inner").select(
         "order_key",
         "customer_key",
@@ -194,15 +202,14 @@ def run_order_items_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order fact table of the tables under ``tables_dir``, ordered by order date."""
     orders, lineitem = _inputs(spark, tables_dir)
-    orders_stg = stg_orders(orders)
-    return fct_orders(orders_stg, order_items_summary(orders_stg, stg_line_items(lineitem)))
+    return fct_orders(stg_orders(orders), summarize_lines(stg_line_items(lineitem)))
 
 
 def run_check_suite(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Report of the nine order-mart data tests over the tables under ``tables_dir``."""
     orders, lineitem = _inputs(spark, tables_dir)
     orders_stg = stg_orders(orders)
-    fct = fct_orders(orders_stg, order_items_summary(orders_stg, stg_line_items(lineitem)), sort=False)
+    fct = fct_orders(orders_stg, summarize_lines(stg_line_items(lineitem)), sort=False)
     return quality.run_checks(spark, order_mart_checks(orders, lineitem, orders_stg, fct, as_of))
 
 

@@ -32,7 +32,7 @@ def _fct(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     orders = tables.load(spark, tables_dir, "orders")
     lineitem = tables.load(spark, tables_dir, "lineitem")
     orders_stg = marts.stg_orders(orders)
-    fct = marts.fct_orders(orders_stg, marts.order_items_summary(orders_stg, marts.stg_line_items(lineitem)), sort=False)
+    fct = marts.fct_orders(orders_stg, marts.summarize_lines(marts.stg_line_items(lineitem)), sort=False)
     return orders_stg, fct
 
 
