@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import decimal
 import glob
+import json
 import math
 import os
 
@@ -28,6 +29,12 @@ def duck(tables_dir: str, sql: str, **params) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            doc = json.loads(v, parse_int=float, parse_float=float)
+            return json.dumps(doc, sort_keys=True, ensure_ascii=False)
+        except ValueError:
+            return v
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT or v is pd.NA:
@@ -68,8 +75,16 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
     return a == b
 
 
-def assert_same(result: DataFrame, expected: pd.DataFrame, ordered: bool = False) -> None:
-    """Assert that ``result`` holds the same rows as ``expected`` (as a multiset by default)."""
+def assert_same(
+    result: DataFrame, expected: pd.DataFrame, ordered: bool = False, ignore: tuple[str, ...] = ()
+) -> None:
+    """Assert that ``result`` holds the same rows as ``expected`` (as a multiset by default).
+
+    JSON text is compared as parsed JSON; ``ignore`` names columns whose value is left open.
+    """
+    if ignore:
+        result = result.drop(*ignore)
+        expected = expected.drop(columns=list(ignore))
     got_frame = result.toPandas()
     assert list(got_frame.columns) == list(expected.columns), (list(got_frame.columns), list(expected.columns))
     got, want = _rows(got_frame), _rows(expected)

@@ -132,3 +132,33 @@ def run_countries_latest(spark, tables_dir):
     path = tables.table_path(session.new_run_dir(spark, "countries_latest"), "countries_latest")
     upsert_latest(spark, _payloads(spark, tables_dir), path)
     return spark.read.schema(LATEST_SCHEMA).parquet(path)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), using DuckDB's own JSON reader.
+
+_COUNTRY_CTE = """
+p AS (SELECT payload_id, fetched_at, body, CASE WHEN json_valid(body) THEN json_type(body) END AS jt
+      FROM country_payloads),
+el AS (SELECT payload_id, unnest(from_json(body, '["json"]')) AS e, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+       FROM p WHERE jt = 'ARRAY'),
+bad AS (SELECT DISTINCT payload_id FROM el WHERE coalesce(json_type(e, '$.name.common'), 'NULL') <> 'VARCHAR'),
+judged AS (SELECT p.*, CASE WHEN jt IS DISTINCT FROM 'ARRAY' THEN 'not_array'
+                            WHEN payload_id IN (SELECT payload_id FROM bad) THEN 'missing_name' END AS reason
+           FROM p),
+flat AS (
+  SELECT j.payload_id, j.fetched_at, el.pos,
+         json_extract_string(e, '$.name.common') AS name, json_extract_string(e, '$.cca2') AS cca2,
+         json_extract_string(e, '$.cca3') AS cca3, json_extract_string(e, '$.region') AS region,
+         json_extract_string(e, '$.subregion') AS subregion,
+         TRY_CAST(json_extract_string(e, '$.population') AS BIGINT) AS population
+  FROM el JOIN judged j ON el.payload_id = j.payload_id WHERE j.reason IS NULL)
+"""
+
+COUNTRIES_FLAT_SQL = f"WITH {_COUNTRY_CTE} SELECT name, cca2, cca3, region, subregion, population FROM flat"
+
+COUNTRIES_REJECTS_SQL = f"WITH {_COUNTRY_CTE} SELECT payload_id, fetched_at, reason FROM judged WHERE reason IS NOT NULL"
+
+COUNTRIES_LATEST_SQL = f"""WITH {_COUNTRY_CTE}
+SELECT cca3, name, cca2, region, subregion, population, fetched_at FROM flat WHERE cca3 IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cca3 ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1"""

@@ -623,3 +623,108 @@ SELECT coin_id, CAST(snapshot_ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_
        min(price) AS min_price, max(price) AS max_price, avg(CAST(price AS DOUBLE)) AS avg_price
 FROM rate_facts GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the payload load, using DuckDB's own JSON reader. Columns whose
+# value is left open (``inserted_at`` of newly staged or loaded keys) come out null here.
+
+_DECIMAL_TEXT_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num_sql(field: str) -> str:
+    text = f"json_extract_string(e, '$.{field}')"
+    return f"(CASE WHEN regexp_full_match({text}, '{_DECIMAL_TEXT_SQL}') THEN {text} END)"
+
+
+_PAYLOADS_CTE = """
+p AS (SELECT payload_id, snapshot_ts, landed_at, body, json_valid(body) AS valid,
+             CASE WHEN json_valid(body) THEN json_type(body) END AS jt
+      FROM market_payloads),
+el AS (SELECT payload_id, unnest(from_json(body, '["json"]')) AS e,
+              unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+       FROM p WHERE jt = 'ARRAY'),
+bad AS (SELECT DISTINCT payload_id FROM el
+        WHERE coalesce(json_type(e), 'NULL') <> 'OBJECT' OR json_extract_string(e, '$.id') IS NULL),
+judged AS (SELECT p.*, CASE WHEN NOT valid THEN 'malformed' WHEN jt <> 'ARRAY' THEN 'not_array'
+                            WHEN payload_id IN (SELECT payload_id FROM bad) THEN 'null_id' END AS reason
+           FROM p),
+versions AS (
+  SELECT el.payload_id, el.pos, el.e, j.snapshot_ts, j.landed_at, json_extract_string(el.e, '$.id') AS coin_id
+  FROM el JOIN judged j ON el.payload_id = j.payload_id
+  WHERE j.reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY el.payload_id, json_extract_string(el.e, '$.id') ORDER BY el.pos DESC) = 1),
+judged_versions AS (
+  SELECT v.*, json_extract_string(e, '$.symbol') AS symbol, json_extract_string(e, '$.name') AS name,
+         TRY_CAST({price} AS DOUBLE) AS price_d
+  FROM versions v),
+rated AS (
+  SELECT *, CASE WHEN NOT (price_d IS NOT NULL AND isfinite(price_d) AND price_d > 0) THEN 'price'
+                 WHEN length(coin_id) = 0 THEN 'coin_id'
+                 WHEN symbol IS NULL OR length(symbol) = 0 THEN 'symbol'
+                 WHEN name IS NULL OR length(name) = 0 THEN 'name' END AS reason
+  FROM judged_versions),
+staged AS (
+  SELECT * FROM rated
+  QUALIFY row_number() OVER (PARTITION BY coin_id, snapshot_ts ORDER BY landed_at DESC, payload_id DESC) = 1)
+""".replace("{price}", _num_sql("current_price"))
+
+
+def _facts_select(source: str) -> str:
+    measures = ", ".join(
+        f"CAST({_num_sql(field)} AS DECIMAL({p},{s})) AS {m}" for m, (field, p, s) in MEASURES.items()
+    )
+    return (
+        f"SELECT snapshot_ts, coin_id, lower(coalesce(symbol, '')) AS symbol, coalesce(name, '') AS name, "
+        f"{measures}, 'coingecko' AS source, CAST(NULL AS TIMESTAMPTZ) AS inserted_at FROM {source} WHERE reason IS NULL"
+    )
+
+
+MARKET_PAYLOAD_SCAN_SQL = f"""WITH {_PAYLOADS_CTE}
+SELECT el.payload_id, CAST(el.pos AS INTEGER) AS pos, p.snapshot_ts, coalesce(CAST(el.e AS VARCHAR), 'null') AS raw
+FROM el JOIN p ON el.payload_id = p.payload_id"""
+
+MARKET_PAYLOAD_REJECTS_SQL = f"""WITH {_PAYLOADS_CTE}
+SELECT payload_id, snapshot_ts, landed_at, reason FROM judged WHERE reason IS NOT NULL"""
+
+STG_RATES_SQL = f"""WITH {_PAYLOADS_CTE}
+SELECT snapshot_ts, coin_id, symbol, name, CAST(e AS VARCHAR) AS raw, CAST(NULL AS TIMESTAMPTZ) AS inserted_at
+FROM staged"""
+
+FCT_RATES_SQL = f"WITH {_PAYLOADS_CTE} {_facts_select('staged')}"
+
+STG_RATES_REJECTS_SQL = f"""WITH {_PAYLOADS_CTE}
+SELECT coin_id, snapshot_ts, symbol, name, reason FROM staged WHERE reason IS NOT NULL"""
+
+COUNT_LOADED_SQL = f"""WITH {_PAYLOADS_CTE},
+changes AS (
+  SELECT payload_id, CASE WHEN reason IS NULL THEN 1 ELSE 0 END
+         - coalesce(lag(CASE WHEN reason IS NULL THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY coin_id, snapshot_ts ORDER BY landed_at, payload_id), 0) AS change
+  FROM rated),
+per_payload AS (SELECT payload_id, count(*) AS staged_rows, sum(change) AS change FROM changes GROUP BY payload_id)
+SELECT j.payload_id, j.snapshot_ts, CAST(coalesce(c.staged_rows, 0) AS BIGINT) AS staged_rows,
+       CAST(sum(coalesce(c.change, 0)) OVER (PARTITION BY j.snapshot_ts ORDER BY j.landed_at, j.payload_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS fact_rows
+FROM judged j LEFT JOIN per_payload c ON j.payload_id = c.payload_id
+WHERE j.reason IS NULL"""
+
+
+def _upsert_sql() -> str:
+    newest = (
+        "newest AS (SELECT * FROM rated WHERE reason IS NULL "
+        "QUALIFY row_number() OVER (PARTITION BY coin_id, snapshot_ts ORDER BY landed_at DESC, payload_id DESC) = 1), "
+        f"new_facts AS ({_facts_select('newest')})"
+    )
+    replaced = ", ".join(
+        f"CASE WHEN n.coin_id IS NOT NULL THEN n.{c} ELSE f.{c} END AS {c}" for c in ["symbol", "name", *MEASURES]
+    )
+    return (
+        f"WITH {_PAYLOADS_CTE}, {newest}\n"
+        f"SELECT coalesce(f.snapshot_ts, n.snapshot_ts) AS snapshot_ts, coalesce(f.coin_id, n.coin_id) AS coin_id, "
+        f"{replaced}, coalesce(f.source, n.source) AS source, f.inserted_at AS inserted_at\n"
+        f"FROM rate_facts f FULL OUTER JOIN new_facts n ON f.coin_id = n.coin_id AND f.snapshot_ts = n.snapshot_ts"
+    )
+
+
+RATE_FACTS_UPSERT_SQL = _upsert_sql()
