@@ -19,6 +19,11 @@ from wareflow.operators.windows import latest_per_key
 from wareflow.sources import tables
 
 
+def update_columns(df: DataFrame, assignments: dict[str, Column]) -> DataFrame:
+    """Recompute columns of every row from the row's old values (``UPDATE ... SET``)."""
+    return df.withColumns(assignments)
+
+
 def merge(
     target: DataFrame,
     updates: DataFrame,
@@ -80,6 +85,8 @@ def upsert_table(
     the write never reads the files it replaces.
     """
     tables.ensure_table(spark, path, schema, [partition_col])
+    if order_by:
+        updates = latest_per_key(updates, list(keys), order_by)
     updates = updates.select(*[c for c in schema.fieldNames() if c in updates.columns]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -89,7 +96,7 @@ def upsert_table(
         if not touched:
             return
         stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-        merged = merge(stored, updates, keys, update_cols, order_by)
+        merged = merge(stored, updates, keys, update_cols)
         staging = session.new_run_dir(spark, "upsert_staging")
         tables.materialize(merged.select(*schema.fieldNames()), staging)
         tables.overwrite_partitions(spark.read.schema(schema).parquet(staging), path, [partition_col])

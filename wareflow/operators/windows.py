@@ -106,3 +106,8 @@ def trailing_range_stats(
     )
     out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggregates.items()])
     return out.where(F.col("__own")).drop("__epoch", "__bucket", "__own")
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """``n`` rows for a look at a table; ordered first when ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -386,6 +386,14 @@ def default_as_of(facts: DataFrame) -> _dt.datetime:
     return _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), tzinfo=_dt.timezone.utc)
 
 
+def at_snapshot(facts: DataFrame, ts: _dt.datetime) -> DataFrame:
+    """Rows of one snapshot; the date filter also prunes the ``snapshot_date`` partitions."""
+    cond = F.col("snapshot_ts") == F.lit(ts).cast("timestamp")
+    if PARTITION in facts.columns:
+        cond = cond & (F.col(PARTITION) == F.to_date(F.lit(ts).cast("timestamp")))
+    return facts.where(cond)
+
+
 def trailing_window(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFrame:
     """Facts with ``snapshot_ts >= as_of - hours``; no upper bound (later rows count)."""
     return facts.where(F.col("snapshot_ts") >= hours_before(F.lit(as_of).cast("timestamp"), hours))

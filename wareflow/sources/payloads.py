@@ -55,3 +55,17 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")
     )
+
+
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed response files under ``path`` as one row per array element: ``file, pos, raw``.
+
+    Every file must hold a JSON array; a file holding anything else (an error object,
+    truncated text) raises, so a load never half-reads a bad response.
+    """
+    files = with_elements(read_landed_files(spark, path))
+    bad = files.where(F.col(ELEMENTS).isNull()).select("file").limit(1).collect()
+    if bad:
+        raise ValueError(f"landed response is not a JSON array: {bad[0]['file']}")
+    return explode_elements(files, ["file"]).select("file", F.col("pos").cast("int").alias("pos"),
+                                                     as_json(F.col("element")).alias("raw"))

@@ -139,12 +139,3 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` as a temporary view, evaluated whenever it is read."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def truncate(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
-    """Empty the table at ``path`` but keep it (and its schema) in place."""
-    empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
