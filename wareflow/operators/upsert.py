@@ -106,6 +106,20 @@ def upsert_table(
             tables.remove_own(spark, staging)
 
 
+def replace_table(spark: SparkSession, path: str, schema: StructType, rows: DataFrame) -> None:
+    """Rewrite the unpartitioned table at ``path`` with ``rows``, which may read that table.
+
+    The rows are first written to a staging folder under the shared checkpoint root, so the
+    final write never reads the files it replaces; the staging folder is removed after.
+    """
+    staging = session.new_run_dir(spark, "replace_staging")
+    try:
+        tables.materialize(rows.select(*schema.fieldNames()), staging)
+        tables.materialize(spark.read.schema(schema).parquet(staging), path)
+    finally:
+        tables.remove_own(spark, staging)
+
+
 def upsert_whole_table(
     spark: SparkSession,
     path: str,
@@ -119,10 +133,4 @@ def upsert_whole_table(
     example one row per country). The merged rows are checkpointed before the overwrite."""
     tables.ensure_table(spark, path, schema)
     stored = spark.read.schema(schema).parquet(path)
-    merged = merge(stored, updates, keys, update_cols, order_by).select(*schema.fieldNames())
-    staging = session.new_run_dir(spark, "upsert_staging")
-    tables.materialize(merged, staging)
-    try:
-        tables.materialize(spark.read.schema(schema).parquet(staging), path)
-    finally:
-        tables.remove_own(spark, staging)
+    replace_table(spark, path, schema, merge(stored, updates, keys, update_cols, order_by))

@@ -16,6 +16,7 @@ anything. Returns one row of counts per table; the counts sum back to the rows r
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,52 +66,54 @@ def load_restaurant(spark: SparkSession, source_dir: str, target_dir: str) -> Da
     """Load the nine restaurant tables of ``source_dir`` into ``target_dir``; return counts."""
     session.configure(spark)
     loaded: dict[str, DataFrame] = {}
-    counts = []
-    quarantine_path = tables.table_path(target_dir, "restaurant_quarantine")
-    first_quarantine = True
-    for name in LOAD_ORDER:
-        schema = SCHEMAS[name]
-        raw = tables.load(spark, source_dir, name, schema).select(*schema.fieldNames())
-        # One row per distinct row, with the number of identical copies read.
-        rows = _first_rule(name, raw.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("__copies")))
-        rows = _orphan_rules(name, rows, loaded)
-        staged_path = tables.table_path(target_dir, f"_{name}_judged")
-        tables.materialize(rows, staged_path)
-        judged = spark.read.parquet(staged_path)
-
-        good = judged.where(F.col("__rule").isNull()).select(*schema.fieldNames())
-        target = tables.table_path(target_dir, name)
-        tables.materialize(good, target)
-        loaded[name] = spark.read.parquet(target)
-
-        bad = judged.where(F.col("__rule").isNotNull()).select(
-            F.lit(name).alias("table_name"),
-            F.col("__rule").alias("rule"),
-            F.to_json(F.struct(*schema.fieldNames())).alias("row"),
-        )
-        if first_quarantine:
-            tables.materialize(bad, quarantine_path)
-            first_quarantine = False
-        else:
-            tables.append(bad, quarantine_path)
-
-        counts.append(
-            judged.agg(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-                (F.coalesce(F.sum("__copies"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeats_dropped"),
-                F.count_if(F.col("__rule").isNotNull()).cast("bigint").alias("rows_quarantined"),
-                F.count_if(F.col("__rule").isNull()).cast("bigint").alias("rows_loaded"),
+    judged_tables: list[DataFrame] = []
+    quarantined: list[DataFrame] = []
+    counts: list[DataFrame] = []
+    try:
+        for name in LOAD_ORDER:
+            schema = SCHEMAS[name]
+            raw = tables.load(spark, source_dir, name, schema).select(*schema.fieldNames())
+            # One row per distinct row, with the number of identical copies read.
+            rows = _first_rule(name, raw.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("__copies")))
+            judged = _orphan_rules(name, rows, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+            judged_tables.append(judged)
+
+            target = tables.table_path(target_dir, name)
+            tables.materialize(judged.where(F.col("__rule").isNull()).select(*schema.fieldNames()), target)
+            loaded[name] = spark.read.parquet(target)
+
+            quarantined.append(
+                judged.where(F.col("__rule").isNotNull()).select(
+                    F.lit(name).alias("table_name"),
+                    F.col("__rule").alias("rule"),
+                    F.to_json(F.struct(*schema.fieldNames())).alias("row"),
+                )
             )
-        )
-    report = counts[0]
-    for part in counts[1:]:
-        report = report.unionByName(part)
-    report_path = tables.table_path(target_dir, "restaurant_load_report")
-    tables.materialize(report, report_path)
+            counts.append(
+                judged.agg(
+                    F.lit(name).alias("table_name"),
+                    F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+                    (F.coalesce(F.sum("__copies"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeats_dropped"),
+                    F.count_if(F.col("__rule").isNotNull()).cast("bigint").alias("rows_quarantined"),
+                    F.count_if(F.col("__rule").isNull()).cast("bigint").alias("rows_loaded"),
+                )
+            )
+        tables.materialize(_union(quarantined), tables.table_path(target_dir, "restaurant_quarantine"))
+        report_path = tables.table_path(target_dir, "restaurant_load_report")
+        tables.materialize(_union(counts).coalesce(1), report_path)
+    finally:
+        for judged in judged_tables:
+            judged.unpersist()
     return spark.read.parquet(report_path)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def run_restaurant_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the restaurant tables of ``tables_dir`` into a fresh folder; return the counts."""
     return load_restaurant(spark, tables_dir, session.new_run_dir(spark, "restaurant_load"))

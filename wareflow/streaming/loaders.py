@@ -20,6 +20,7 @@ state grows in the stream itself; the tables are the state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from pyspark.sql.types import (
 )
 
 from wareflow import session
+from wareflow.operators import upsert as upserts
 from wareflow.operators.joins import sized
 from wareflow.plans import countries as countries_plan
 from wareflow.plans import rates
@@ -175,22 +177,39 @@ def read_countries(spark: SparkSession, target: CountryTables) -> DataFrame:
 # Order lines
 
 
-# Line tables are partitioned so that a batch's anti-join reads only what it could repeat.
-# Repeated exports are identical rows, so both layouts put a repeat in the same partition:
-# by ``row_id`` range for a plain line table, or by calendar day when per-day reports are
-# recomputed from it.
+# Line tables are laid out so that a batch's anti-join reads only what it could repeat.
+# Repeated exports are identical rows, so a repeat has the same ``row_id`` and the same day.
+# A layout names the partition column and the probe column whose batch values select the
+# stored rows to compare against: ``row_id`` ranges for a plain line table, or month
+# partitions probed by day (files sorted by day, so row-group statistics skip other days)
+# when per-day reports are recomputed from the table.
 ROW_BUCKET = "row_bucket"
+LINE_MONTH = "line_month"
 ROWS_PER_BUCKET = 10_000_000
 
 
-def by_row_bucket() -> tuple[str, F.Column]:
-    """Partition lines by ``row_id`` range (``ROWS_PER_BUCKET`` ids per partition)."""
-    return ROW_BUCKET, F.floor(F.col("row_id") / F.lit(ROWS_PER_BUCKET)).cast("long")
+@dataclass(frozen=True)
+class LineLayout:
+    partition: str
+    probe: str
 
+    def columns(self) -> dict[str, F.Column]:
+        if self.partition == ROW_BUCKET:
+            return {ROW_BUCKET: F.floor(F.col("row_id") / F.lit(ROWS_PER_BUCKET)).cast("long")}
+        day = F.to_date("created_at")
+        return {LINE_DAY: day, LINE_MONTH: F.trunc(day, "month")}
+
+    def schema(self) -> StructType:
+        extra = (
+            [StructField(ROW_BUCKET, LongType())]
+            if self.partition == ROW_BUCKET
+            else [StructField(LINE_DAY, DateType()), StructField(LINE_MONTH, DateType())]
+        )
+        return StructType([*LINE_SCHEMA.fields, *extra])
 
-def by_day() -> tuple[str, F.Column]:
-    """Partition lines by the calendar date of ``created_at``."""
-    return LINE_DAY, F.to_date("created_at")
+
+BY_ROW_BUCKET = LineLayout(ROW_BUCKET, ROW_BUCKET)
+BY_DAY = LineLayout(LINE_MONTH, LINE_DAY)
 
 
 def _values_filter(col: str, values: list) -> F.Column:
@@ -201,25 +220,29 @@ def _values_filter(col: str, values: list) -> F.Column:
     return cond
 
 
-def append_new_lines(
-    spark: SparkSession, batch: DataFrame, path: str, layout: tuple[str, F.Column] | None = None
-) -> list:
+def append_new_lines(spark: SparkSession, batch: DataFrame, path: str, layout: LineLayout = BY_ROW_BUCKET) -> list:
     """Append the batch's lines whose ``row_id`` is not in the line table yet.
 
-    Only the partitions the batch maps to are read for the anti-join. Returns those
-    partition values (a short list: id ranges or calendar days).
+    Only stored rows with the batch's probe values (id ranges or days) are read for the
+    anti-join. Returns those probe values (a short list).
     """
-    part_col, part_expr = layout or by_row_bucket()
-    lines = batch.select(*LINE_SCHEMA.fieldNames()).dropDuplicates(["row_id"]).withColumn(part_col, part_expr)
-    values = [r[0] for r in lines.select(part_col).distinct().collect()]
+    lines = batch.select(*LINE_SCHEMA.fieldNames()).dropDuplicates(["row_id"]).withColumns(layout.columns())
+    values = [r[0] for r in lines.select(layout.probe).distinct().collect()]
     if not values:
         return values
-    part_type = DateType() if part_col == LINE_DAY else LongType()
-    stored_schema = StructType([*LINE_SCHEMA.fields, StructField(part_col, part_type)])
-    tables.ensure_table(spark, path, stored_schema, [part_col])
-    stored = spark.read.schema(stored_schema).parquet(path).where(_values_filter(part_col, values)).select("row_id")
+    stored_schema = layout.schema()
+    tables.ensure_table(spark, path, stored_schema, [layout.partition])
+    probe = _values_filter(layout.probe, values)
+    if layout.partition != layout.probe:
+        parts = sorted({v.replace(day=1) for v in values if v is not None})
+        probe = probe & _values_filter(layout.partition, parts + ([None] if None in values else []))
+    stored = spark.read.schema(stored_schema).parquet(path).where(probe).select("row_id")
     fresh = lines.join(stored, "row_id", "left_anti")
-    tables.append(fresh, path, [part_col])
+    if layout.partition != layout.probe:
+        fresh = fresh.repartition(layout.partition).sortWithinPartitions(layout.probe)
+        fresh.write.mode("append").partitionBy(layout.partition).parquet(path)
+    else:
+        tables.append(fresh, path, [layout.partition])
     return values
 
 
@@ -258,12 +281,20 @@ def sales_by_category_batch(
     spark: SparkSession, batch: DataFrame, lines_path: str, result_path: str, menu_items: DataFrame
 ) -> None:
     """Add the batch's new lines, then recompute and replace the days the batch touches."""
-    days = append_new_lines(spark, batch, lines_path, by_day())
+    days = append_new_lines(spark, batch, lines_path, BY_DAY)
     dated = [d for d in days if d is not None]
     if not dated:
         return
-    lines = spark.read.parquet(lines_path).where(F.col(LINE_DAY).isin(dated))
-    tables.overwrite_partitions(daily_category_sales(lines, menu_items), result_path, ["day"])
+    months = sorted({d.replace(day=1) for d in dated})
+    lines = (
+        spark.read.schema(BY_DAY.schema()).parquet(lines_path)
+        .where(F.col(LINE_MONTH).isin(months) & F.col(LINE_DAY).isin(dated))
+    )
+    fresh = daily_category_sales(lines, menu_items)
+    # One row per (day, category): bounded by the calendar, so the result is rewritten whole,
+    # with the touched days replaced and every other day kept.
+    kept = read_sales(spark, result_path).where(~F.col("day").isin(dated))
+    upserts.replace_table(spark, result_path, SALES_SCHEMA, kept.unionByName(fresh))
 
 
 def stream_sales_by_category(
@@ -277,7 +308,7 @@ def stream_sales_by_category(
 ) -> StreamingQuery:
     """Keep daily sales and order counts per menu category up to date as lines arrive."""
     session.configure(spark)
-    tables.ensure_table(spark, result_path, SALES_SCHEMA, ["day"])
+    tables.ensure_table(spark, result_path, SALES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sales_by_category_batch(batch.sparkSession, batch, lines_path, result_path, menu_items)
