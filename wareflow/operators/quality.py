@@ -55,6 +55,21 @@ def relationships(child: DataFrame, col: str, parent: DataFrame, field: str) ->
     return orphans(child, col, parent, field)
 
 
+def orphan_counts(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row: ``orphan_rows`` and ``orphan_values`` of ``col`` against ``field``.
+
+    The child column is first reduced to (value, rows) pairs, combined map-side, so the
+    anti-join shuffles one row per distinct value; a value held by a third of the rows costs
+    no more than any other.
+    """
+    values = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__rows"))
+    missing = orphans(values, col, parent, field)
+    return missing.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("orphan_values"),
+    )
+
+
 def accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     """Distinct non-null values of ``col`` outside ``values``, with row count ``n``."""
     return (

@@ -154,7 +154,8 @@ def order_mart_checks(
         quality.Check("source_orders_o_orderkey_not_null", "error",
                       lambda: rows(quality.not_null(orders, "o_orderkey"))),
         quality.Check("source_lineitem_l_orderkey_relationships", "error",
-                      lambda: rows(quality.relationships(lineitem, "l_orderkey", orders, "o_orderkey"))),
+                      lambda: quality.orphan_counts(lineitem, "l_orderkey", orders, "o_orderkey")
+                      .select(F.col("orphan_rows").alias("failures"))),
         quality.Check("fct_orders_order_key_unique", "error",
                       lambda: rows(quality.unique(fct, "order_key"))),
         quality.Check("fct_orders_order_key_not_null", "error",

@@ -85,12 +85,9 @@ def relationship_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rels += RELATIONSHIPS
     parts = []
     for child, ccol, parent, pcol in rels:
-        orphans = quality.relationships(t[child].select(ccol), ccol, t[parent].select(pcol), pcol)
+        counts = quality.orphan_counts(t[child].select(ccol), ccol, t[parent].select(pcol), pcol)
         parts.append(
-            orphans.agg(
-                F.count(F.lit(1)).cast("bigint").alias("orphan_rows"),
-                F.count_distinct(ccol).cast("bigint").alias("orphan_values"),
-            ).select(
+            counts.select(
                 F.lit(f"{child}.{ccol}").alias("child"),
                 F.lit(f"{parent}.{pcol}").alias("parent"),
                 "orphan_rows",

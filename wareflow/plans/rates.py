@@ -395,8 +395,15 @@ def at_snapshot(facts: DataFrame, ts: _dt.datetime) -> DataFrame:
 
 
 def trailing_window(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFrame:
-    """Facts with ``snapshot_ts >= as_of - hours``; no upper bound (later rows count)."""
-    return facts.where(F.col("snapshot_ts") >= hours_before(F.lit(as_of).cast("timestamp"), hours))
+    """Facts with ``snapshot_ts >= as_of - hours``; no upper bound (later rows count).
+
+    On the partitioned fact table the same bound on ``snapshot_date`` prunes partitions.
+    """
+    start = hours_before(F.lit(as_of).cast("timestamp"), hours)
+    cond = F.col("snapshot_ts") >= start
+    if PARTITION in facts.columns:
+        cond = cond & (F.col(PARTITION) >= F.to_date(start))
+    return facts.where(cond)
 
 
 def rate_stats(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow import session
+from wareflow.operators.joins import orphans, sized
 from wareflow.plans.restaurant_schema import LOAD_ORDER, PRIMARY_KEYS, RELATIONSHIPS, REQUIRED, SCHEMAS, TEXT_LIMITS
 from wareflow.sources import tables
 
@@ -48,16 +49,26 @@ def _first_rule(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _orphan_rules(name: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Rows with ``__rule`` set to ``orphan_<column>`` for the first reference without a parent."""
+    """Rows with ``__rule`` set to ``orphan_<column>`` for the first reference without a parent.
+
+    The orphan values are found from the distinct child values (one shuffle row per value),
+    then matched back to the rows; when they pass the size check they are broadcast, so the
+    rows themselves are not shuffled for the check.
+    """
     for child, ccol, parent, pcol in RELATIONSHIPS:
         if child != name:
             continue
-        flag = f"__has_{ccol}"
-        parents = loaded[parent].select(F.col(pcol).alias(flag)).where(F.col(flag).isNotNull()).distinct()
-        rows = rows.join(parents, rows[ccol] == parents[flag], "left")
-        orphan = F.col(ccol).isNotNull() & F.col(flag).isNull()
+        flag = f"__orphan_{ccol}"
+        values = rows.select(ccol).where(F.col(ccol).isNotNull()).distinct()
+        missing = orphans(values, ccol, loaded[parent].select(pcol), pcol).select(
+            F.col(ccol).alias(flag)
+        )
+        rows = rows.join(sized(missing), rows[ccol] == F.col(flag), "left")
         rows = rows.withColumn(
-            "__rule", F.when(F.col("__rule").isNull() & orphan, F.lit(f"orphan_{ccol}")).otherwise(F.col("__rule"))
+            "__rule",
+            F.when(F.col("__rule").isNull() & F.col(flag).isNotNull(), F.lit(f"orphan_{ccol}")).otherwise(
+                F.col("__rule")
+            ),
         ).drop(flag)
     return rows
 
