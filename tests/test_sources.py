@@ -136,3 +136,14 @@ def test_lookup_join_falls_back_beyond_the_bound(spark):
     small = lookup_join(facts, dims, "k", max_broadcast_rows=50)
     big = lookup_join(facts, dims, "k", max_broadcast_rows=10)
     assert sorted(small.collect()) == sorted(big.collect())
+
+
+def test_upsert_refuses_null_keys_before_writing(spark, scratch):
+    schema = "k string, d date, price int"
+    path = os.path.join(_dir(scratch, "nullkey"), "t.parquet")
+    stored = spark.createDataFrame([("c", _dt.date(2024, 1, 1), 1)], schema)
+    tables.materialize(stored, path, partition_by=["d"])
+    bad = spark.createDataFrame([("c", _dt.date(2024, 1, 1), 2), (None, _dt.date(2024, 1, 1), 3)], schema)
+    with pytest.raises(ValueError):
+        upserts.upsert_table(spark, path, stored.schema, bad, ["k", "d"], ["price"], "d")
+    assert [r["price"] for r in spark.read.parquet(path).collect()] == [1]

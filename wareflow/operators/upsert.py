@@ -79,10 +79,12 @@ def upsert_table(
 ) -> None:
     """Upsert ``updates`` into the partitioned table at ``path`` (created when absent).
 
-    ``updates`` must carry ``partition_col``, a function of the key. The touched partition
-    values are a short list (dates); only those partitions are read, merged, and replaced.
-    The merged rows are checkpointed to the shared checkpoint folder before the overwrite, so
-    the write never reads the files it replaces.
+    ``updates`` must carry ``partition_col``, a function of the key. One small job lists the
+    touched partition values (dates) and checks that no incoming key is null; nothing is
+    written when one is. Only the touched partitions are read, merged and replaced, by a
+    dynamic partition overwrite: Spark writes the new partitions to a staging folder and
+    swaps them in at commit, so reading the partitions being replaced is safe, and a failed
+    job leaves them as they were.
     """
     tables.ensure_table(spark, path, schema, [partition_col])
     if order_by:
@@ -90,20 +92,19 @@ def upsert_table(
     updates = updates.select(*[c for c in schema.fieldNames() if c in updates.columns]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    staging = None
     try:
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        if not touched:
+        null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+        touched = updates.groupBy(partition_col).agg(F.count_if(null_key).alias("null_keys")).collect()
+        if any(r["null_keys"] for r in touched):
+            raise ValueError(f"refusing to upsert rows with a null key {list(keys)} into {path}")
+        values = [r[partition_col] for r in touched]
+        if not values:
             return
-        stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-        merged = merge(stored, updates, keys, update_cols)
-        staging = session.new_run_dir(spark, "upsert_staging")
-        tables.materialize(merged.select(*schema.fieldNames()), staging)
-        tables.overwrite_partitions(spark.read.schema(schema).parquet(staging), path, [partition_col])
+        stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(values))
+        merged = merge(stored, updates, keys, update_cols).select(*schema.fieldNames())
+        tables.overwrite_partitions(merged, path, [partition_col])
     finally:
         updates.unpersist()
-        if staging is not None:
-            tables.remove_own(spark, staging)
 
 
 def replace_table(spark: SparkSession, path: str, schema: StructType, rows: DataFrame) -> None:

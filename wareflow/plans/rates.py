@@ -347,7 +347,6 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, warehouse: MarketWar
         )
         versions = versions_of(flat)
         staged = stage(versions, run_ts).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
-        _check_keys(staged, "staging")
         upserts.upsert_table(
             spark, warehouse.staging, _with_partition(STAGING_SCHEMA), staged,
             KEYS, ["symbol", "name", "raw"], PARTITION,
