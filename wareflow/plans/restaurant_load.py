@@ -26,6 +26,25 @@ from wareflow.plans.restaurant_schema import LOAD_ORDER, PRIMARY_KEYS, RELATIONS
 from wareflow.sources import tables
 
 
+def _distinct_with_copies(name: str, raw: DataFrame) -> DataFrame:
+    """One row per distinct row with ``__copies``, the number of identical rows read.
+
+    The rows are shuffled once, by a hash of the primary key, which both the grouping below
+    and the duplicate-key window accept as is. A row with a null key hashes on all its
+    columns instead: identical rows still meet, and many null keys do not pile into one task.
+    """
+    keys = PRIMARY_KEYS[name]
+    cols = SCHEMAS[name].fieldNames()
+    null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+    spread = F.when(null_key, F.hash(*cols)).otherwise(F.hash(*keys))
+    return (
+        raw.withColumn("__spread", spread)
+        .repartition("__spread")
+        .groupBy("__spread", *cols)
+        .agg(F.count(F.lit(1)).alias("__copies"))
+    )
+
+
 def _first_rule(name: str, rows: DataFrame) -> DataFrame:
     """Rows with ``__rule``, the first schema rule each breaks (null when none)."""
     rules = []
@@ -38,7 +57,9 @@ def _first_rule(name: str, rows: DataFrame) -> DataFrame:
         checks = [F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)) for c, n in limits.items()]
         rules.append((F.greatest(*checks) if len(checks) > 1 else checks[0], "too_long"))
     keys = PRIMARY_KEYS[name]
-    rules.append((F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1, "duplicate_key"))
+    # ``__spread`` is a function of the key for non-null keys, so adding it to the window's
+    # partitioning keeps the same groups and reuses the partitioning of the rows.
+    rules.append((F.count(F.lit(1)).over(Window.partitionBy("__spread", *keys)) > 1, "duplicate_key"))
     if name == "menu_items":
         shared = F.when(F.col("sku").isNotNull(), F.count(F.lit(1)).over(Window.partitionBy("sku")) > 1)
         rules.append((F.coalesce(shared, F.lit(False)), "duplicate_sku"))
@@ -85,7 +106,7 @@ def load_restaurant(spark: SparkSession, source_dir: str, target_dir: str) -> Da
             schema = SCHEMAS[name]
             raw = tables.load(spark, source_dir, name, schema).select(*schema.fieldNames())
             # One row per distinct row, with the number of identical copies read.
-            rows = _first_rule(name, raw.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("__copies")))
+            rows = _first_rule(name, _distinct_with_copies(name, raw))
             judged = _orphan_rules(name, rows, loaded).persist(StorageLevel.MEMORY_AND_DISK)
             judged_tables.append(judged)
 
