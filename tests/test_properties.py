@@ -177,3 +177,14 @@ def test_demand_forecast_matches_weekday_means(spark):
             assert math.isclose(got[(ing, day)]["forecast_weight"], sum(same_weekday) * per_unit / 4)
     assert got[("g1", as_of)]["stock_weight"] == 3000
     assert got[("g2", as_of)]["stock_weight"] is None
+
+
+def test_decimal_bounds_and_clock(spark):
+    from wareflow.functions.time import seconds_to_clock
+    from wareflow.operators.quality import decimal_bounds
+
+    df = spark.createDataFrame([("1.5",), ("123456.7",), (None,), ("99999.99",)], "v string")
+    too_big = [r["v"] for r in decimal_bounds(df, "v", 7, 2).collect()]
+    assert too_big == ["123456.7"]
+    clock = spark.createDataFrame([(0,), (37800,), (86399,)], "s int").select(seconds_to_clock(F.col("s")).alias("c"))
+    assert [r["c"] for r in clock.collect()] == ["00:00:00", "10:30:00", "23:59:59"]

@@ -29,14 +29,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """One row per key: the row with the smallest ``order_by`` tuple."""
-    values = [c for c in df.columns if c not in keys]
-    order = F.struct(*_cols(order_by))
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias("__row"))
-    return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
-
-
 def with_partition_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Add whole-partition ``avg_<col>``, ``min_<col>`` and ``max_<col>`` to every row."""
     w = Window.partitionBy(*keys)

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from wareflow import session
-from wareflow.functions.numeric import numeric_text
+from wareflow.functions.numeric import is_finite_positive, numeric_text
 from wareflow.functions.text import clean_text, non_empty
 from wareflow.functions.time import as_date, hours_before
 from wareflow.operators import upsert as upserts
@@ -202,8 +202,7 @@ def derive_facts(staged: DataFrame) -> DataFrame:
     """
     doc = F.parse_json(F.col("raw"))
     texts = {m: numeric_text(pl.text_at(doc, f"$.{field}")) for m, (field, _, _) in MEASURES.items()}
-    price = texts["price"].try_cast("double")
-    price_ok = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf"))) & (price > 0)
+    price_ok = is_finite_positive(texts["price"].try_cast("double"))
     reason = (
         F.when(~price_ok, F.lit("price"))
         .when(~non_empty(F.col("coin_id")), F.lit("coin_id"))

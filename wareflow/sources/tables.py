@@ -106,15 +106,6 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
         writer.parquet(path)
 
 
-def read_or_empty(
-    spark: SparkSession, path: str, schema: StructType
-) -> DataFrame:
-    """The table at ``path`` read with ``schema``, or an empty frame when it does not exist."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def conform(df: DataFrame, schema: StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Select ``schema``'s columns in order, cast to their declared types.
 
