@@ -600,7 +600,7 @@ WITH w AS (SELECT * FROM rate_facts WHERE snapshot_ts >= {_AS_OF} - INTERVAL 24
 agg AS (
   SELECT coin_id, arg_max(snapshot_ts, snapshot_ts) AS current_ts, arg_max(price, snapshot_ts) AS current_price,
          arg_max(symbol, snapshot_ts) AS symbol, arg_max(name, snapshot_ts) AS name,
-         avg(CAST(price AS DOUBLE)) AS avg_price_24h, min(price) AS min_price_24h, max(price) AS max_price_24h
+         CAST(avg(price) AS DOUBLE) AS avg_price_24h, min(price) AS min_price_24h, max(price) AS max_price_24h
   FROM w GROUP BY coin_id)
 SELECT coin_id, symbol, name, current_ts, current_price, avg_price_24h, min_price_24h, max_price_24h,
        CASE WHEN avg_price_24h <> 0
@@ -624,7 +624,7 @@ SELECT snapshot_ts, rank, coin_id, symbol, market_cap FROM (
 
 RATE_STATS_ROLLING_24H_SQL = """
 SELECT a.coin_id, a.snapshot_ts, a.price, CAST(count(*) AS BIGINT) AS n_snapshots,
-       avg(CAST(b.price AS DOUBLE)) AS avg_price_24h, min(b.price) AS min_price_24h, max(b.price) AS max_price_24h
+       CAST(avg(b.price) AS DOUBLE) AS avg_price_24h, min(b.price) AS min_price_24h, max(b.price) AS max_price_24h
 FROM rate_facts a JOIN rate_facts b
   ON a.coin_id = b.coin_id AND b.snapshot_ts BETWEEN a.snapshot_ts - INTERVAL 24 HOUR AND a.snapshot_ts
 GROUP BY a.coin_id, a.snapshot_ts, a.price
@@ -633,7 +633,7 @@ GROUP BY a.coin_id, a.snapshot_ts, a.price
 RATE_STATS_DAILY_SQL = """
 SELECT coin_id, CAST(snapshot_ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_snapshots,
        arg_min(price, snapshot_ts) AS open_price, arg_max(price, snapshot_ts) AS close_price,
-       min(price) AS min_price, max(price) AS max_price, avg(CAST(price AS DOUBLE)) AS avg_price
+       min(price) AS min_price, max(price) AS max_price, CAST(avg(price) AS DOUBLE) AS avg_price
 FROM rate_facts GROUP BY 1, 2
 """
 
