@@ -20,6 +20,7 @@ CASES = [
     (countries.run_countries_flat, countries.COUNTRIES_FLAT_SQL, ()),
     (countries.run_countries_rejects, countries.COUNTRIES_REJECTS_SQL, ()),
     (countries.run_countries_latest, countries.COUNTRIES_LATEST_SQL, ()),
+    (countries.run_country_region_population, countries.COUNTRY_REGION_POPULATION_SQL, ()),
     (loaders.run_countries_ingest_stream, countries.COUNTRIES_FLAT_SQL, ()),
     (loaders.run_order_lines_stream_load, loaders.ORDER_LINES_STREAM_LOAD_SQL, ()),
     (loaders.run_sales_by_category_stream, loaders.SALES_BY_CATEGORY_STREAM_SQL, ()),

@@ -18,6 +18,7 @@ CASES = [
     (rates.run_top_coins_by_market_cap, rates.TOP_COINS_BY_MARKET_CAP_SQL),
     (rates.run_rate_stats_rolling_24h, rates.RATE_STATS_ROLLING_24H_SQL),
     (rates.run_rate_stats_daily, rates.RATE_STATS_DAILY_SQL),
+    (rates.run_rate_volatility_daily, rates.RATE_VOLATILITY_DAILY_SQL),
 ]
 
 

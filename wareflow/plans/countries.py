@@ -97,6 +97,16 @@ def latest_countries(payloads: DataFrame) -> DataFrame:
     return newest.select(*LATEST_SCHEMA.fieldNames())
 
 
+def region_population(latest: DataFrame) -> DataFrame:
+    """Per region and subregion of the current country records: countries, total population
+    (nulls skipped) and countries without a population."""
+    return latest.groupBy("region", "subregion").agg(
+        F.count(F.lit(1)).cast("bigint").alias("countries"),
+        F.sum("population").cast("bigint").alias("population"),
+        F.count_if(F.col("population").isNull()).cast("bigint").alias("countries_without_population"),
+    )
+
+
 def append_countries(spark: SparkSession, payloads: DataFrame, path: str) -> None:
     """Append the rows of the accepted responses to the countries table (created if absent)."""
     tables.ensure_table(spark, path, COUNTRY_SCHEMA)
@@ -127,6 +137,10 @@ def run_countries_rejects(spark, tables_dir):
     return country_rejects(_payloads(spark, tables_dir))
 
 
+def run_country_region_population(spark, tables_dir):
+    return region_population(latest_countries(_payloads(spark, tables_dir)))
+
+
 def run_countries_latest(spark, tables_dir):
     """Upsert the accepted responses into a fresh per-country table and return it."""
     path = tables.table_path(session.new_run_dir(spark, "countries_latest"), "countries_latest")
@@ -162,3 +176,11 @@ COUNTRIES_REJECTS_SQL = f"WITH {_COUNTRY_CTE} SELECT payload_id, fetched_at, rea
 COUNTRIES_LATEST_SQL = f"""WITH {_COUNTRY_CTE}
 SELECT cca3, name, cca2, region, subregion, population, fetched_at FROM flat WHERE cca3 IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY cca3 ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1"""
+
+COUNTRY_REGION_POPULATION_SQL = f"""WITH {_COUNTRY_CTE},
+latest AS (
+  SELECT cca3, region, subregion, population FROM flat WHERE cca3 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cca3 ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1)
+SELECT region, subregion, CAST(count(*) AS BIGINT) AS countries, CAST(sum(population) AS BIGINT) AS population,
+       CAST(count_if(population IS NULL) AS BIGINT) AS countries_without_population
+FROM latest GROUP BY 1, 2"""

@@ -487,6 +487,31 @@ def rate_stats_daily(facts: DataFrame) -> DataFrame:
     )
 
 
+def rate_volatility_daily(facts: DataFrame) -> DataFrame:
+    """Per coin and UTC day: the number of log returns between consecutive snapshots and
+    their sample standard deviation (null with fewer than two).
+
+    A return belongs to the day of its later snapshot. Its predecessor is found without a
+    window over the coin's whole history: within a (coin, day) by ``lag``, and for a day's
+    first snapshot from the last price of the coin's previous day with data, taken by a
+    window over one summary row per coin and day. Returns from or to a price that is not
+    above zero are left out.
+    """
+    rows = facts.select("coin_id", "snapshot_ts", "price").withColumn("day", as_date(F.col("snapshot_ts")))
+    in_day = Window.partitionBy("coin_id", "day").orderBy("snapshot_ts")
+    rows = rows.withColumn("prev_in_day", F.lag("price").over(in_day))
+    days = rows.groupBy("coin_id", "day").agg(F.max_by("price", "snapshot_ts").alias("last_price"))
+    by_day = Window.partitionBy("coin_id").orderBy("day")
+    days = days.withColumn("prev_day_last", F.lag("last_price").over(by_day)).select("coin_id", "day", "prev_day_last")
+    prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day_last"))
+    ratio = F.when((F.col("price") > 0) & (prev > 0), F.col("price").cast("double") / prev.cast("double"))
+    returns = rows.join(days, ["coin_id", "day"], "left").withColumn("r", F.log(ratio))
+    return returns.groupBy("coin_id", "day").agg(
+        F.count("r").cast("bigint").alias("n_returns"),
+        F.stddev_samp("r").alias("volatility"),
+    )
+
+
 def rate_price_quantiles_approx(facts: DataFrame, as_of: _dt.datetime, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th-percentile price per coin over the trailing 24 hours."""
     window = trailing_window(facts, as_of)
@@ -584,6 +609,10 @@ def run_rate_stats_daily(spark, tables_dir):
     return rate_stats_daily(_facts(spark, tables_dir))
 
 
+def run_rate_volatility_daily(spark, tables_dir):
+    return rate_volatility_daily(_facts(spark, tables_dir))
+
+
 def run_rate_price_quantiles_24h_approx(spark, tables_dir):
     facts = _facts(spark, tables_dir)
     return rate_price_quantiles_approx(facts, default_as_of(facts))
@@ -630,6 +659,18 @@ FROM rate_facts a JOIN rate_facts b
 GROUP BY a.coin_id, a.snapshot_ts, a.price
 """
 
+RATE_VOLATILITY_DAILY_SQL = """
+WITH r AS (
+  SELECT coin_id, CAST(snapshot_ts AS DATE) AS day, price,
+         lag(price) OVER (PARTITION BY coin_id ORDER BY snapshot_ts) AS prev
+  FROM rate_facts)
+SELECT coin_id, day, CAST(count(ret) AS BIGINT) AS n_returns, stddev_samp(ret) AS volatility
+FROM (SELECT coin_id, day,
+             CASE WHEN price > 0 AND prev > 0 THEN ln(CAST(price AS DOUBLE) / CAST(prev AS DOUBLE)) END AS ret
+      FROM r)
+GROUP BY 1, 2
+"""
+
 RATE_STATS_DAILY_SQL = """
 SELECT coin_id, CAST(snapshot_ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_snapshots,
        arg_min(price, snapshot_ts) AS open_price, arg_max(price, snapshot_ts) AS close_price,
