@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,11 +208,23 @@ def run_fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_check_suite(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
-    """Report of the nine order-mart data tests over the tables under ``tables_dir``."""
+    """Report of the nine order-mart data tests over the tables under ``tables_dir``.
+
+    Five tests read the fact rows; they are computed once and kept for the run (each test
+    prunes them differently, so Spark would not reuse one computation by itself). The report
+    has one row per test, so it is collected and returned as a small DataFrame.
+    """
     orders, lineitem = _inputs(spark, tables_dir)
     orders_stg = stg_orders(orders)
-    fct = fct_orders(orders_stg, summarize_lines(stg_line_items(lineitem)), sort=False)
-    return quality.run_checks(spark, order_mart_checks(orders, lineitem, orders_stg, fct, as_of))
+    fct = fct_orders(orders_stg, summarize_lines(stg_line_items(lineitem)), sort=False).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        report = quality.run_checks(spark, order_mart_checks(orders, lineitem, orders_stg, fct, as_of))
+        rows = report.collect()
+    finally:
+        fct.unpersist()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def build_order_marts(
