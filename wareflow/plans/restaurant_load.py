@@ -69,7 +69,7 @@ def _first_rule(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("__rule", rule)
 
 
-def _orphan_rules(name: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+def _orphan_rules(name: str, rows: DataFrame, loaded: dict[str, DataFrame], cached: list[DataFrame]) -> DataFrame:
     """Rows with ``__rule`` set to ``orphan_<column>`` for the first reference without a parent.
 
     The orphan values are found from the distinct child values (one shuffle row per value),
@@ -83,7 +83,9 @@ def _orphan_rules(name: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> D
         values = rows.select(ccol).where(F.col(ccol).isNotNull()).distinct()
         missing = orphans(values, ccol, loaded[parent].select(pcol), pcol).select(
             F.col(ccol).alias(flag)
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(missing)
+        # The size check's count fills the cache that the join below then reads.
         rows = rows.join(sized(missing), rows[ccol] == F.col(flag), "left")
         rows = rows.withColumn(
             "__rule",
@@ -105,13 +107,15 @@ def load_restaurant(spark: SparkSession, source_dir: str, target_dir: str) -> Da
         for name in LOAD_ORDER:
             schema = SCHEMAS[name]
             raw = tables.load(spark, source_dir, name, schema).select(*schema.fieldNames())
-            # One row per distinct row, with the number of identical copies read.
-            rows = _first_rule(name, _distinct_with_copies(name, raw))
-            judged = _orphan_rules(name, rows, loaded).persist(StorageLevel.MEMORY_AND_DISK)
+            # One row per distinct row, with the number of identical copies read, judged by the
+            # schema rules; kept because the reference checks and the three outputs reuse it.
+            rows = _first_rule(name, _distinct_with_copies(name, raw)).persist(StorageLevel.MEMORY_AND_DISK)
+            judged = _orphan_rules(name, rows, loaded, judged_tables).persist(StorageLevel.MEMORY_AND_DISK)
             judged_tables.append(judged)
 
             target = tables.table_path(target_dir, name)
             tables.materialize(judged.where(F.col("__rule").isNull()).select(*schema.fieldNames()), target)
+            rows.unpersist()
             loaded[name] = spark.read.parquet(target)
 
             quarantined.append(
