@@ -66,6 +66,8 @@ def top_n(
     if per:
         w = Window.partitionBy(*per).orderBy(*order_by)
         return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    # The limit keeps the n best rows per partition and merges them (TakeOrderedAndProject),
+    # so the unpartitioned ranking window below only ever sees n rows.
     ranked = df.orderBy(*order_by).limit(n)
     w = Window.orderBy(*order_by)
     return ranked.withColumn(rank_col, F.row_number().over(w))
