@@ -111,9 +111,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     an element whose ``id`` is missing or JSON null, or an element that is not an object.
     """
     parsed = pl.with_elements(payloads)
-    bad_element = F.exists(
-        F.col(pl.ELEMENTS), lambda e: ~pl.is_object(e) | pl.text_at(e, "$.id").isNull()
-    )
+    # An element that is not an object has no ``$.id`` either, so one path lookup per
+    # element covers both refusals (no need to walk the element to find its type).
+    bad_element = F.exists(F.col(pl.ELEMENTS), lambda e: pl.text_at(e, "$.id").isNull())
     reason = (
         F.when(F.col(pl.DOC).isNull(), F.lit("malformed"))
         .when(F.col(pl.ELEMENTS).isNull(), F.lit("not_array"))
@@ -568,11 +568,13 @@ def run_stg_rates(spark, tables_dir):
 
 
 def run_fct_rates(spark, tables_dir):
-    return rate_facts(_staged(spark, tables_dir)[1])
+    """Facts derived from the staged rows of every accepted payload (nothing is written)."""
+    return rate_facts(stage(coin_versions(_payloads(spark, tables_dir))))
 
 
 def run_stg_rates_rejects(spark, tables_dir):
-    return staged_rejects(_staged(spark, tables_dir)[1])
+    """Staged rows that yield no fact, with the first failed rule (nothing is written)."""
+    return staged_rejects(stage(coin_versions(_payloads(spark, tables_dir))))
 
 
 def run_rate_facts_upsert(spark, tables_dir):
