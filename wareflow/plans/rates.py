@@ -162,6 +162,7 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
         pl.text_at(e, "$.symbol").alias("symbol"),
         pl.text_at(e, "$.name").alias("name"),
         pl.as_json(e).alias("raw"),
+        *[pl.text_at(e, f"$.{field}").alias(f"__text_{m}") for m, (field, _, _) in MEASURES.items()],
     )
 
 
@@ -200,8 +201,13 @@ def derive_facts(staged: DataFrame) -> DataFrame:
     ``symbol`` (null or empty), ``name`` (null or empty; a blank passes). Decimals are cast
     only on rows that pass, so an overflowing value fails the job only for a real fact.
     """
-    doc = F.parse_json(F.col("raw"))
-    texts = {m: numeric_text(pl.text_at(doc, f"$.{field}")) for m, (field, _, _) in MEASURES.items()}
+    if all(f"__text_{m}" in staged.columns for m in MEASURES):
+        # Measure texts read while the payload was parsed: no second parse of ``raw``.
+        found = {m: F.col(f"__text_{m}") for m in MEASURES}
+    else:
+        doc = F.parse_json(F.col("raw"))
+        found = {m: pl.text_at(doc, f"$.{field}") for m, (field, _, _) in MEASURES.items()}
+    texts = {m: numeric_text(text) for m, text in found.items()}
     price_ok = is_finite_positive(texts["price"].try_cast("double"))
     reason = (
         F.when(~price_ok, F.lit("price"))
