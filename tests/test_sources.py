@@ -147,3 +147,12 @@ def test_upsert_refuses_null_keys_before_writing(spark, scratch):
     with pytest.raises(ValueError):
         upserts.upsert_table(spark, path, stored.schema, bad, ["k", "d"], ["price"], "d")
     assert [r["price"] for r in spark.read.parquet(path).collect()] == [1]
+
+
+def test_run_folders_live_under_the_session_checkpoint_setting(spark):
+    from wareflow import session
+
+    root = session.checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = session.new_run_dir(spark, "job"), session.new_run_dir(spark, "job")
+    assert first.startswith(root + "/wareflow/job/") and first != second
