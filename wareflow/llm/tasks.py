@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -48,6 +49,20 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[tup
     return df.mapInArrow(run, schema)
 
 
+def summed_arrays(df: DataFrame, count: Callable[[np.ndarray, list], None], size: int) -> np.ndarray:
+    """Counts over the single column of ``df``: each task lets ``count`` add a batch's values to an
+    array of ``size`` zeros, and the tasks' arrays are added up in a tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int32)
+        for batch in batches:
+            count(counts, batch.column(0).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+
+    arrays = df.mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int32).astype(np.int64))
+    return arrays.treeAggregate(np.zeros(size, np.int64), np.add, np.add)
+
+
 def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     """The Arrow form of a schema string."""
     return to_arrow_schema(spark.createDataFrame([], schema).schema)
