@@ -34,7 +34,7 @@ SIMILAR, OUT_OF = 4, 5
 SKETCH_SIZE = 2**20
 
 # Choices for the number of shared shingles, and the cost of a comparison against an index entry.
-MULTIPLICITIES = (1, 2, 4, 8, 16)
+MULTIPLICITIES = (1, 2, 4)
 COMPARISON_COST = 20
 
 # Bits of the filter that leaves most texts out of the comparisons early.
