@@ -110,15 +110,9 @@ def upsert_table(
 def replace_table(spark: SparkSession, path: str, schema: StructType, rows: DataFrame) -> None:
     """Rewrite the unpartitioned table at ``path`` with ``rows``, which may read that table.
 
-    The rows are first written to a staging folder under the shared checkpoint root, so the
-    final write never reads the files it replaces; the staging folder is removed after.
+    ``tables.materialize`` writes them aside first, so nothing reads the files it replaces.
     """
-    staging = session.new_run_dir(spark, "replace_staging")
-    try:
-        tables.materialize(rows.select(*schema.fieldNames()), staging)
-        tables.materialize(spark.read.schema(schema).parquet(staging), path)
-    finally:
-        tables.remove_own(spark, staging)
+    tables.materialize(rows.select(*schema.fieldNames()), path)
 
 
 def upsert_whole_table(

@@ -26,8 +26,8 @@ from wareflow.sources import tables
 
 
 def _by_order_date() -> list:
-    """Order date ascending, nulls last."""
-    return [F.col("order_date").asc_nulls_last()]
+    """Order date ascending, nulls last; the key splits a day with many orders between tasks."""
+    return [F.col("order_date").asc_nulls_last(), F.col("order_key").asc()]
 
 # Accepted order status codes (open, fulfilled, partially fulfilled).
 ACCEPTED_STATUS_CODES = ["P", "O", "F"]
@@ -212,7 +212,8 @@ def run_check_suite(spark: SparkSession, tables_dir: str, as_of: _dt.date | None
 
     Five tests read the fact rows; they are computed once and kept for the run (each test
     prunes them differently, so Spark would not reuse one computation by itself). The report
-    has one row per test, so it is collected and returned as a small DataFrame.
+    has one row per test, so it is collected and returned as a small DataFrame. A failing
+    ``error`` test raises ``ChecksFailed``.
     """
     orders, lineitem = _inputs(spark, tables_dir)
     orders_stg = stg_orders(orders)
@@ -222,6 +223,7 @@ def run_check_suite(spark: SparkSession, tables_dir: str, as_of: _dt.date | None
     try:
         report = quality.run_checks(spark, order_mart_checks(orders, lineitem, orders_stg, fct, as_of))
         rows = report.collect()
+        quality.assert_passing(report)
     finally:
         fct.unpersist()
     return spark.createDataFrame(rows, report.schema)

@@ -410,6 +410,11 @@ def trailing_window(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> D
     return facts.where(cond)
 
 
+def mean_price() -> Column:
+    """Mean of ``price`` in double precision; a decimal mean would cut off most of a tiny price."""
+    return F.try_divide(F.sum("price").cast("double"), F.count("price"))
+
+
 def rate_stats(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFrame:
     """Per coin: newest price in the window, and the window's mean, min, max and deviation.
 
@@ -419,12 +424,12 @@ def rate_stats(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFr
     window = trailing_window(facts, as_of, hours)
     per_coin = window.groupBy("coin_id").agg(
         F.max_by(F.struct("snapshot_ts", "price", "symbol", "name"), F.col("snapshot_ts")).alias("cur"),
-        F.avg("price").alias("avg_exact"),
+        mean_price().alias("avg_exact"),
         F.min("price").alias("min_price_24h"),
         F.max("price").alias("max_price_24h"),
     )
     deviation = F.round(
-        F.try_divide(F.col("cur.price") - F.col("avg_exact"), F.col("avg_exact")).cast("double") * F.lit(100.0), 4
+        F.try_divide(F.col("cur.price").cast("double") - F.col("avg_exact"), F.col("avg_exact")) * F.lit(100.0), 4
     )
     return per_coin.select(
         "coin_id",
@@ -432,7 +437,7 @@ def rate_stats(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFr
         F.col("cur.name").alias("name"),
         F.col("cur.snapshot_ts").alias("current_ts"),
         F.col("cur.price").alias("current_price"),
-        F.col("avg_exact").cast("double").alias("avg_price_24h"),
+        F.col("avg_exact").alias("avg_price_24h"),
         "min_price_24h",
         "max_price_24h",
         deviation.alias("deviation_pct_from_avg_24h"),
@@ -465,7 +470,8 @@ def rate_stats_rolling(facts: DataFrame, hours: int = 24) -> DataFrame:
         hours * 3600,
         {
             "n_snapshots": F.count(F.lit(1)),
-            "avg_price_24h": F.avg("price"),
+            "price_sum": F.sum("price"),
+            "n_prices": F.count("price"),
             "min_price_24h": F.min("price"),
             "max_price_24h": F.max("price"),
         },
@@ -475,7 +481,7 @@ def rate_stats_rolling(facts: DataFrame, hours: int = 24) -> DataFrame:
         "snapshot_ts",
         "price",
         F.col("n_snapshots").cast("bigint").alias("n_snapshots"),
-        F.col("avg_price_24h").cast("double").alias("avg_price_24h"),
+        F.try_divide(F.col("price_sum").cast("double"), F.col("n_prices")).alias("avg_price_24h"),
         "min_price_24h",
         "max_price_24h",
     )
@@ -489,7 +495,7 @@ def rate_stats_daily(facts: DataFrame) -> DataFrame:
         F.max_by("price", "snapshot_ts").alias("close_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("avg_price"),
+        mean_price().alias("avg_price"),
     )
 
 

@@ -16,8 +16,14 @@ ELEMENTS = "__elements"
 
 def with_elements(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add ``__doc`` (the parsed body, null when malformed) and ``__elements`` (its array
-    elements, null when the document is not a JSON array)."""
-    return payloads.withColumn(DOC, F.try_parse_json(F.col(body))).withColumn(
+    elements, null when the document is not a JSON array).
+
+    The parser ignores what follows the first value. A body is one whole value only if it is a
+    single element between brackets and a single member between braces."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(body), F.lit("}")))
+    single = (F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1) & in_object.isNotNull()
+    return payloads.withColumn(DOC, F.when(single, F.try_variant_get(in_array, "$[0]", "variant"))).withColumn(
         ELEMENTS, F.try_variant_get(F.col(DOC), "$", "array<variant>")
     )
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wareflow import session
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``."""
@@ -48,6 +50,9 @@ def materialize(
 ) -> None:
     """Rebuild the table at ``path`` from ``df`` in full (overwrite).
 
+    Where a table exists, the new rows are first written to a folder of their own, so a job that
+    fails on the way leaves the table as it was. That folder stays if the last copy fails.
+
     ``sort_by`` range-partitions and sorts the output, so files carry tight min/max
     statistics on those columns and readers get the rows in that order.
     """
@@ -55,10 +60,18 @@ def materialize(
         df = df.orderBy(*sort_by)
     else:
         df = _rebalanced(df, partition_by)
+    spark, staging = df.sparkSession, None
+    if table_exists(spark, path):
+        staging = session.new_run_dir(spark, "rebuild")
+        df.write.parquet(staging)
+        df = spark.read.schema(df.schema).parquet(staging)
+        df = df.orderBy(*sort_by) if sort_by else _rebalanced(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if staging:
+        remove_own(spark, staging)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -88,6 +101,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, such as a table of part files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the caller created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -19,6 +19,7 @@ state grows in the stream itself; the tables are the state.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -93,6 +94,14 @@ def file_stream(
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
+    """Table ``name`` under ``base`` as a stream, stored as one file or as a folder of part files."""
+    path = tables.table_path(base, name)
+    if tables.is_folder(spark, path):
+        return file_stream(spark, path, schema)
+    return file_stream(spark, base, schema, path.rpartition("/")[2])
+
+
 def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -161,9 +170,11 @@ def ingest_countries(
     session.configure(spark)
     with_batch = StructType([*countries_plan.COUNTRY_SCHEMA.fields, StructField("load_batch", LongType())])
     tables.ensure_table(spark, target.countries, with_batch, ["load_batch"])
+    # Batch numbers start anew with each checkpoint; every checkpoint has a range of its own.
+    stream = zlib.crc32(checkpoint.encode()) << 31
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        country_batch(batch.sparkSession, batch, batch_id, target)
+        country_batch(batch.sparkSession, batch, stream + batch_id, target)
 
     return run_stream(landing, handle, checkpoint, wait)
 
@@ -321,7 +332,7 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Runners over a folder of tables: stream the table's file once to completion.
+# Runners over a folder of tables: stream the table once to completion.
 
 
 def run_market_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +341,7 @@ def run_market_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.new_run_dir(spark, "market_stream")
     warehouse = rates.MarketWarehouse(f"{root}/warehouse")
     rates.seed_facts(spark, tables.load(spark, tables_dir, "rate_facts"), warehouse)
-    landing = file_stream(spark, tables_dir, MARKET_PAYLOAD_SCHEMA, "market_payloads.parquet")
+    landing = table_stream(spark, tables_dir, "market_payloads", MARKET_PAYLOAD_SCHEMA)
     ingest_market(spark, landing, warehouse, f"{root}/checkpoint")
     return rates.read_facts(spark, warehouse)
 
@@ -339,7 +350,7 @@ def run_countries_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFra
     session.configure(spark)
     root = session.new_run_dir(spark, "countries_stream")
     target = CountryTables(f"{root}/warehouse")
-    landing = file_stream(spark, tables_dir, COUNTRY_PAYLOAD_SCHEMA, "country_payloads.parquet")
+    landing = table_stream(spark, tables_dir, "country_payloads", COUNTRY_PAYLOAD_SCHEMA)
     ingest_countries(spark, landing, target, f"{root}/checkpoint")
     return read_countries(spark, target)
 
@@ -348,7 +359,7 @@ def run_order_lines_stream_load(spark: SparkSession, tables_dir: str) -> DataFra
     session.configure(spark)
     root = session.new_run_dir(spark, "order_lines_stream")
     path = tables.table_path(f"{root}/warehouse", "order_lines")
-    landing = file_stream(spark, tables_dir, LINE_SCHEMA, "order_lines.parquet")
+    landing = table_stream(spark, tables_dir, "order_lines", LINE_SCHEMA)
     load_order_lines(spark, landing, path, f"{root}/checkpoint")
     return read_lines(spark, path)
 
@@ -358,7 +369,7 @@ def run_sales_by_category_stream(spark: SparkSession, tables_dir: str) -> DataFr
     root = session.new_run_dir(spark, "sales_stream")
     lines_path = tables.table_path(f"{root}/warehouse", "order_lines")
     result_path = tables.table_path(f"{root}/warehouse", "sales_by_category")
-    landing = file_stream(spark, tables_dir, LINE_SCHEMA, "order_lines.parquet")
+    landing = table_stream(spark, tables_dir, "order_lines", LINE_SCHEMA)
     menu = tables.load(spark, tables_dir, "menu_items")
     stream_sales_by_category(spark, landing, menu, lines_path, result_path, f"{root}/checkpoint")
     return read_sales(spark, result_path)
