@@ -38,7 +38,7 @@ MULTIPLICITIES = (1, 2, 4)
 COMPARISON_COST = 20
 
 # Bits of the filter that leaves most texts out of the comparisons early.
-FILTER_BITS = 2**26
+FILTER_BITS = 2**24
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -69,7 +69,7 @@ def _digest(docs: DataFrame, path: str) -> tuple[DataFrame, np.ndarray]:
     found = docs.sparkSession.read.parquet(path)
     counts = found.where("sketch is not null").select("sketch").rdd.map(lambda row: np.frombuffer(row.sketch, np.int32).astype(np.int64))
     empty = np.zeros(SKETCH_SIZE, np.int64)
-    return found.where("sketch is null").drop("sketch"), counts.treeAggregate(empty, np.add, np.add)
+    return found.where("sketch is null").drop("sketch"), counts.treeAggregate(empty, np.add, np.add, depth=3)
 
 
 def _prefix(shingles: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, int]:

@@ -60,7 +60,7 @@ def summed_arrays(df: DataFrame, count: Callable[[np.ndarray, list], None], size
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
     arrays = df.mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int32).astype(np.int64))
-    return arrays.treeAggregate(np.zeros(size, np.int64), np.add, np.add)
+    return arrays.treeAggregate(np.zeros(size, np.int64), np.add, np.add, depth=3)
 
 
 def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
