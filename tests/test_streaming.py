@@ -80,7 +80,8 @@ def test_countries_stream_appends_each_payload_once(spark, scratch, odd):
     batch = countries.flatten_countries(spark.read.parquet(os.path.join(odd, "country_payloads.parquet")))
     assert_same(loaders.read_countries(spark, target), batch.toPandas())
     # A replayed batch rewrites its own partition instead of appending again.
-    loaders.country_batch(spark, spark.read.parquet(os.path.join(landing, "part-0000.parquet")), 0, target)
+    replayed = spark.read.parquet(os.path.join(landing, "part-0000.parquet"))
+    loaders.country_batch(spark, replayed, loaders.load_number(f"{root}/ckpt", 0), target)
     assert_same(loaders.read_countries(spark, target), batch.toPandas())
 
 

@@ -155,6 +155,11 @@ class CountryTables:
         self.quarantine = tables.table_path(root, "country_quarantine")
 
 
+def load_number(checkpoint: str, batch_id: int) -> int:
+    """A number for a stream's batch. Batch ids start anew with each checkpoint, these don't."""
+    return (zlib.crc32(checkpoint.encode()) << 31) + batch_id
+
+
 def country_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: CountryTables) -> None:
     """Append one batch's accepted rows once: its partition is rewritten on a replay."""
     rows = countries_plan.flatten_countries(batch).withColumn("load_batch", F.lit(batch_id).cast("long"))
@@ -170,11 +175,9 @@ def ingest_countries(
     session.configure(spark)
     with_batch = StructType([*countries_plan.COUNTRY_SCHEMA.fields, StructField("load_batch", LongType())])
     tables.ensure_table(spark, target.countries, with_batch, ["load_batch"])
-    # Batch numbers start anew with each checkpoint; every checkpoint has a range of its own.
-    stream = zlib.crc32(checkpoint.encode()) << 31
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        country_batch(batch.sparkSession, batch, stream + batch_id, target)
+        country_batch(batch.sparkSession, batch, load_number(checkpoint, batch_id), target)
 
     return run_stream(landing, handle, checkpoint, wait)
 
