@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 64
 
+# Stands for the rank of a merge that never happens.
+_NEVER = 2**32
+
 # Prefixes of long pieces are asked for in steps of so many bytes.
 _SHALLOW = 256
 
@@ -41,21 +45,56 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.edges = lru_cache(maxsize=None)(self._edges)
         self.may_follow = lru_cache(maxsize=1_000_000)(self._may_follow)
 
-    def merge(self, data: bytes) -> list[int]:
-        """Merge neighbouring parts, the lowest rank first, until none can be merged."""
-        parts = [data[k : k + 1] for k in range(len(data))]
+    def _merges(self, parts: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Merge neighbouring parts in place, the lowest rank first, until none can be merged.
+
+        Gives each merge's rank and place before it happens.
+        """
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
+            rank, at = min((self.ranks.get(a + b, _NEVER), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == _NEVER:
                 break
+            yield rank, at
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+
+    def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
+        """The first and the last part of a token while it is merged, each with the rank that ends it.
+
+        Both are empty for a token that merging its bytes doesn't give.
+        """
+        data, first, last = self.tokens[token], [], []
+        parts = [data[k : k + 1] for k in range(len(data))]
+        for rank, at in self._merges(parts):
+            if at == 0:
+                first.append((parts[0], rank))
+            if at == len(parts) - 2:
+                last.append((parts[-1], rank))
+        return ([*first, (data, _NEVER)], [*last, (data, _NEVER)]) if len(parts) == 1 else ([], [])
 
     def _may_follow(self, left: int | None, right: int) -> bool:
-        pair = [right] if left is None else [left, right]
-        return self.merge(b"".join(map(self.tokens.__getitem__, pair))) == pair
+        """Replay how the parts beside the border grow: no merge across it may ever come first.
+
+        Of merges with equal ranks the leftmost comes first.
+        """
+        after = self.edges(right)[0]
+        if left is None:
+            return bool(after)
+        before, i, j = self.edges(left)[1], 0, 0
+        while i < len(before) and j < len(after):
+            (part, part_ends), (other, other_ends) = before[i], after[j]
+            across = self.ranks.get(part + other, _NEVER)
+            if across < part_ends and across <= other_ends:
+                return False
+            if part_ends == other_ends == _NEVER:
+                return True
+            if part_ends <= other_ends:
+                i += 1
+            else:
+                j += 1
+        return False
 
     def encode(self, data: bytes) -> list[int]:
         """The tokens of one piece; a piece that is itself a token stays whole."""
@@ -101,13 +140,15 @@ class PrefixTokens:
 
     def last_token(self, end: int) -> int | None:
         """The one token in which the encoding of the first ``end`` bytes ends; None for no bytes."""
-        if self.last[end] is None and end:
+        found = self.last[end]
+        if found is None and end:
+            data, rank_of, may_follow = self.data, self.encoder.ranks.get, self.encoder.may_follow
             for start in range(max(0, end - self.encoder.longest), end):
-                token = self.encoder.ranks.get(self.data[start:end])
-                if token is not None and self.encoder.may_follow(self.last_token(start), token):
-                    self.last[end] = token
+                found = rank_of(data[start:end])
+                if found is not None and may_follow(self.last_token(start), found):
+                    self.last[end] = found
                     break
-        return self.last[end]
+        return found
 
     def ids(self) -> list[int]:
         """The encoding, read from the last prefix back to the empty one."""
@@ -120,6 +161,10 @@ class PrefixTokens:
         return found[::-1]
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Pieces(dict):
     """Packed ids of the pieces met so far; starts anew when full."""
 
@@ -128,7 +173,7 @@ class _Pieces(dict):
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.encoder.encode(piece.encode()), "<u4").tobytes()
+        packed = _pack(self.encoder.encode(piece.encode()))
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
                 self.clear()
