@@ -135,11 +135,17 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.join(wanted, "doc_id").select("set_id", "text")
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough."""
+def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough.
+
+    The texts are written to ``path`` first. Read from there, they are dealt out anew for each join,
+    so that Spark can split the many pairs of one leader over several tasks.
+    """
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = _texts_of(docs, nodes.join(wanted, "set_id").select("doc_id", "set_id")).dropDuplicates(["set_id"])
+    found = _texts_of(docs, nodes.join(wanted, "set_id").select("doc_id", "set_id"))
+    found.dropDuplicates(["set_id"]).write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
     left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -214,9 +220,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
     nodes = digests.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     named = nodes.where("doc_id is not null")
-    links = _links(docs, named, _leaders(index))
+    links = _links(docs, named, _leaders(index), f"{folder}/leader_texts")
     groups = connected_components(links)
-    links = links.union(_links(docs, named, _candidates(index, groups)))
+    links = links.union(_links(docs, named, _candidates(index, groups), f"{folder}/candidate_texts"))
     groups = connected_components(links)
 
     members = nodes.join(groups, nodes.set_id == groups.node, "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
