@@ -74,11 +74,14 @@ def address(url: str | None) -> tuple[str, str]:
 
 
 def token_counts(pages: DataFrame, rules: Iterable[Rule]) -> dict[str, int]:
-    """How many URLs of ``pages`` hold each token that the rules list."""
+    """How many URLs of ``pages`` hold each token that the rules list.
+
+    The rules are given by the caller, so their tokens are few enough to broadcast.
+    """
     spark = pages.sparkSession
     listed = spark.createDataFrame([(token,) for token in sorted({t for rule in rules for t in rule.tokens})], "token string")
     held = pages.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit(TOKEN), F.lit(0)))).alias("token"))
-    return {row.token: row["count"] for row in held.join(listed, "token").groupBy("token").count().collect()}
+    return {row.token: row["count"] for row in held.join(F.broadcast(listed), "token").groupBy("token").count().collect()}
 
 
 def rule_index(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str, tuple[Rule, ...]]:
