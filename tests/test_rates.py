@@ -175,6 +175,15 @@ def test_upsert_and_counts_match_sequential_runs(spark, scratch):
     rates.load_payloads(spark, frame, warehouse)
     assert sorted(rates.read_facts(spark, warehouse).drop("inserted_at").collect()) == before
 
+    # Neither does loading the later payloads first.
+    apart = rates.MarketWarehouse(f"{warehouse.root}-apart")
+    rates.seed_facts(spark, stored, apart)
+    for part in ("payload_id > 5", "payload_id between 2 and 5", "payload_id = 1"):
+        rates.load_payloads(spark, frame.where(part), apart)
+    assert sorted(rates.read_facts(spark, apart).drop("inserted_at").collect()) == before
+    staged = [sorted(rates.read_staging(spark, w).drop("inserted_at").collect()) for w in (warehouse, apart)]
+    assert staged[0] == staged[1]
+
 
 def test_rate_stats_example(spark):
     as_of = _dt.datetime(2024, 1, 31, tzinfo=_dt.timezone.utc)

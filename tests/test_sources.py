@@ -156,3 +156,11 @@ def test_run_folders_live_under_the_session_checkpoint_setting(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     first, second = session.new_run_dir(spark, "job"), session.new_run_dir(spark, "job")
     assert first.startswith(root + "/wareflow/job/") and first != second
+
+
+def test_merge_keeps_rows_with_a_higher_version(spark):
+    schema = "k string, v int, seen int"
+    stored = spark.createDataFrame([("newer", 1, 5), ("older", 1, 2), ("unknown", 1, None)], schema)
+    updates = spark.createDataFrame([("newer", 2, 3), ("older", 2, 3), ("unknown", 2, 3), ("added", 2, None)], schema)
+    got = {tuple(r) for r in upserts.merge(stored, updates, ["k"], ["v"], version=["seen"]).collect()}
+    assert got == {("newer", 1, 5), ("older", 2, 3), ("unknown", 2, 3), ("added", 2, None)}

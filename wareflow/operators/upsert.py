@@ -30,13 +30,16 @@ def merge(
     keys: Sequence[str],
     update_cols: Sequence[str],
     order_by: Sequence[str | Column] | None = None,
+    version: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``updates`` into ``target`` and return the merged rows.
 
     New keys are inserted with their incoming values. On a match only ``update_cols`` are
     overwritten, nulls included (a presence flag decides, not ``coalesce``); every other
     column keeps the stored value. Keys absent from ``updates`` are kept unchanged; nothing
-    is deleted. With ``order_by``, the latest incoming version per key wins.
+    is deleted. With ``order_by``, the latest incoming version per key wins. With ``version``,
+    columns of both sides that are updated too, a stored row with a higher version stays as it
+    is, so the order in which versions arrive doesn't matter; a null is the lowest version.
     """
     if order_by:
         updates = latest_per_key(updates, list(keys), order_by)
@@ -53,6 +56,10 @@ def merge(
     joined = t.join(u, cond, "full_outer")
     incoming = F.col("__u_present").isNotNull()
     stored = F.col("__t_present").isNotNull()
+    if version:
+        old, new = (F.struct(*[F.col(f"__{side}_{c}").alias(c) for c in version]) for side in "tu")
+        incoming = incoming & (~stored | (new >= old))
+        update_cols = [*update_cols, *version]
     out = []
     for c in cols:
         if c in keys:
@@ -76,6 +83,7 @@ def upsert_table(
     update_cols: Sequence[str],
     partition_col: str,
     order_by: Sequence[str | Column] | None = None,
+    version: Sequence[str] = (),
 ) -> None:
     """Upsert ``updates`` into the partitioned table at ``path`` (created when absent).
 
@@ -101,7 +109,7 @@ def upsert_table(
         if not values:
             return
         stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(values))
-        merged = merge(stored, updates, keys, update_cols).select(*schema.fieldNames())
+        merged = merge(stored, updates, keys, update_cols, version=version).select(*schema.fieldNames())
         tables.overwrite_partitions(merged, path, [partition_col])
     finally:
         updates.unpersist()
@@ -123,9 +131,10 @@ def upsert_whole_table(
     keys: Sequence[str],
     update_cols: Sequence[str],
     order_by: Sequence[str | Column] | None = None,
+    version: Sequence[str] = (),
 ) -> None:
     """Upsert into an unpartitioned table whose size is bounded by its key domain (for
-    example one row per country). The merged rows are checkpointed before the overwrite."""
+    example one row per country). The merged rows are written aside before the overwrite."""
     tables.ensure_table(spark, path, schema)
     stored = spark.read.schema(schema).parquet(path)
-    replace_table(spark, path, schema, merge(stored, updates, keys, update_cols, order_by))
+    replace_table(spark, path, schema, merge(stored, updates, keys, update_cols, order_by, version))

@@ -114,10 +114,14 @@ def append_countries(spark: SparkSession, payloads: DataFrame, path: str) -> Non
 
 
 def upsert_latest(spark: SparkSession, payloads: DataFrame, path: str) -> None:
-    """Upsert the latest record per ``cca3`` into the table at ``path``; never deletes."""
+    """Upsert the latest record per ``cca3`` into the table at ``path``; never deletes.
+
+    A stored record that was fetched later stays.
+    """
     updates = latest_countries(payloads)
     upserts.upsert_whole_table(
-        spark, path, LATEST_SCHEMA, updates, ["cca3"], [c for c in LATEST_SCHEMA.fieldNames() if c != "cca3"]
+        spark, path, LATEST_SCHEMA, updates, ["cca3"], [c for c in LATEST_SCHEMA.fieldNames() if c not in ("cca3", "fetched_at")],
+        version=["fetched_at"],
     )
 
 

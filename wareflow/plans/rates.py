@@ -22,6 +22,7 @@ its payloads touch.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -95,11 +96,20 @@ QUARANTINE_SCHEMA = StructType(
 
 PARTITION = "snapshot_date"
 
+# Stored with each loaded row: the payload it comes from, in landing order.
+VERSION = ["landed_at", "payload_id"]
+
 
 def _with_partition(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(PARTITION, DateType())])
 
 
+def _with_version(schema: StructType) -> StructType:
+    return _with_partition(
+        StructType([*schema.fields, StructField("landed_at", TimestampType()), StructField("payload_id", LongType())])
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Payloads
 
@@ -218,8 +228,8 @@ def derive_facts(staged: DataFrame) -> DataFrame:
     return staged.select("*", *[t.alias(f"__{m}") for m, t in texts.items()], reason.alias("reason"))
 
 
-def typed_facts(derived: DataFrame, inserted_at: Column | None = None) -> DataFrame:
-    """The valid rows of ``derive_facts`` in the fact schema."""
+def typed_facts(derived: DataFrame, inserted_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid rows of ``derive_facts`` in the fact schema, followed by the columns to ``keep``."""
     inserted_at = F.current_timestamp() if inserted_at is None else inserted_at
     return derived.where(F.col("reason").isNull()).select(
         "snapshot_ts",
@@ -229,16 +239,17 @@ def typed_facts(derived: DataFrame, inserted_at: Column | None = None) -> DataFr
         *[F.col(f"__{m}").cast(DecimalType(p, s)).alias(m) for m, (_, p, s) in MEASURES.items()],
         F.lit(MARKET_SOURCE).alias("source"),
         inserted_at.alias("inserted_at"),
+        *keep,
     )
 
 
-def stage(versions: DataFrame, inserted_at: Column | None = None) -> DataFrame:
-    """Staging rows: the newest version of each key in landing order."""
+def stage(versions: DataFrame, inserted_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Staging rows, followed by the columns to ``keep``: the newest version of each key in landing order."""
     inserted_at = F.current_timestamp() if inserted_at is None else inserted_at
     newest = latest_per_key(
         versions.select("payload_id", "landed_at", *KEYS, "symbol", "name", "raw"), KEYS, _landing_order()
     )
-    return newest.select("snapshot_ts", "coin_id", "symbol", "name", "raw", inserted_at.alias("inserted_at"))
+    return newest.select("snapshot_ts", "coin_id", "symbol", "name", "raw", inserted_at.alias("inserted_at"), *keep)
 
 
 def rate_facts(staged: DataFrame) -> DataFrame:
@@ -256,12 +267,12 @@ def staged_rejects(staged: DataFrame) -> DataFrame:
 
 
 def newest_valid_facts(versions: DataFrame) -> DataFrame:
-    """Per key, the fact derived from its newest valid version (landing order)."""
+    """Per key, the fact derived from its newest valid version (landing order), and that version."""
     derived = derive_facts(versions).where(F.col("reason").isNull())
     newest = latest_per_key(
         derived.drop("reason"), KEYS, _landing_order()
     ).withColumn("reason", F.lit(None).cast("string"))
-    return typed_facts(newest)
+    return typed_facts(newest, keep=VERSION)
 
 
 def load_counts(payloads: DataFrame) -> DataFrame:
@@ -337,7 +348,8 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, warehouse: MarketWar
 
     Refused payloads go to the quarantine table (keyed by ``payload_id``, so a replay does
     not repeat them). Staging is written before facts. Replaying the same payloads changes
-    nothing: every write is a keyed upsert.
+    nothing: every write is a keyed upsert. Payloads may be loaded in any order and split over any
+    loads: a stored row from a later landing stays.
     """
     session.configure(spark)
     run_ts = F.current_timestamp()
@@ -351,15 +363,15 @@ def load_payloads(spark: SparkSession, payloads: DataFrame, warehouse: MarketWar
             ["payload_id"], ["snapshot_ts", "landed_at", "reason"], PARTITION,
         )
         versions = versions_of(flat)
-        staged = stage(versions, run_ts).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
+        staged = stage(versions, run_ts, VERSION).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
         upserts.upsert_table(
-            spark, warehouse.staging, _with_partition(STAGING_SCHEMA), staged,
-            KEYS, ["symbol", "name", "raw"], PARTITION,
+            spark, warehouse.staging, _with_version(STAGING_SCHEMA), staged,
+            KEYS, ["symbol", "name", "raw"], PARTITION, version=VERSION,
         )
         facts = newest_valid_facts(versions).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
         upserts.upsert_table(
-            spark, warehouse.facts, _with_partition(FACT_SCHEMA), facts,
-            KEYS, ["symbol", "name", *MEASURES], PARTITION,
+            spark, warehouse.facts, _with_version(FACT_SCHEMA), facts,
+            KEYS, ["symbol", "name", *MEASURES], PARTITION, version=VERSION,
         )
     finally:
         flat.unpersist()
