@@ -40,7 +40,8 @@ def test_no_python_evaluation(spark, tiny, run):
 
 
 def test_scans_read_only_needed_columns(spark, tiny):
-    plan = _plan(marts.run_fct_orders(spark, tiny))
+    orders, lines = (spark.read.parquet(os.path.join(tiny, f"{name}.parquet")) for name in ("orders", "lineitem"))
+    plan = _plan(marts.fct_orders(marts.stg_orders(orders), marts.summarize_lines(marts.stg_line_items(lines))))
     assert "ReadSchema: struct<l_orderkey:bigint,l_extendedprice:double,l_discount:double>" in plan
     sales = _plan(restaurant.run_kpi_total_sales(spark, tiny))
     assert "addresses.parquet" not in sales

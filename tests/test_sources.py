@@ -16,7 +16,6 @@ from wareflow.functions.json import json_fields, to_raw
 from wareflow.functions.numeric import to_decimal, to_number
 from wareflow.functions.text import clean_text, non_empty
 from wareflow.operators import upsert as upserts
-from wareflow.operators.joins import fits_broadcast, lookup_join
 from wareflow.plans.restaurant_schema import SCHEMAS
 from wareflow.sources import files, generate, jdbc, payloads, tables
 
@@ -129,15 +128,6 @@ def test_column_helpers(spark):
     assert (fields["a"], fields["b"], fields["missing"]) == ("x", None, None)
 
 
-def test_lookup_join_falls_back_beyond_the_bound(spark):
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    dims = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    assert fits_broadcast(dims, 50) and not fits_broadcast(dims, 49)
-    small = lookup_join(facts, dims, "k", max_broadcast_rows=50)
-    big = lookup_join(facts, dims, "k", max_broadcast_rows=10)
-    assert sorted(small.collect()) == sorted(big.collect())
-
-
 def test_upsert_refuses_null_keys_before_writing(spark, scratch):
     schema = "k string, d date, price int"
     path = os.path.join(_dir(scratch, "nullkey"), "t.parquet")

@@ -1,54 +1,10 @@
-"""Join building blocks.
-
-Dimension lookups broadcast the small side only after checking its row count; anything
-larger falls back to a shuffled sort-merge join, where adaptive execution can still split
-skewed keys.
-"""
+"""Join building blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a lookup join will broadcast. A few million narrow rows
-# stay well below executor memory; beyond this the join shuffles instead.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size check passes, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``left`` to the dimension ``right``, broadcasting ``right`` when it is small enough."""
-    return left.join(sized(right, max_broadcast_rows), on, how)
-
-
-def enrich(
-    fact: DataFrame,
-    dims: Sequence[tuple[DataFrame, str | Sequence[str] | Column]],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left-join ``fact`` to each ``(dimension, on)`` in turn, keeping unmatched fact rows."""
-    out = fact
-    for dim, on in dims:
-        out = lookup_join(out, dim, on, "left", max_broadcast_rows)
-    return out
-
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose non-null ``child_col`` equals no ``parent_col`` value (exact match)."""

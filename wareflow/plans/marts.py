@@ -189,22 +189,31 @@ def run_stg_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stg_line_items(lineitem)
 
 
+def _rebuilt(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a new table, in full, and return the table."""
+    path = tables.table_path(session.new_run_dir(spark, name), name)
+    tables.materialize(rows, path)
+    return spark.read.parquet(path)
+
+
 def run_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order items of the tables under ``tables_dir``, ordered by order date."""
+    """Rebuild the order items of the tables under ``tables_dir``; the table in order-date order."""
     orders, lineitem = _inputs(spark, tables_dir)
-    return order_items(stg_orders(orders), stg_line_items(lineitem))
+    items = order_items(stg_orders(orders), stg_line_items(lineitem), sort=False)
+    return _rebuilt(spark, items, "order_items").orderBy(*_by_order_date())
 
 
 def run_order_items_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-order sums of the tables under ``tables_dir``."""
+    """Rebuild the per-order sums of the tables under ``tables_dir``."""
     orders, lineitem = _inputs(spark, tables_dir)
-    return order_items_summary(stg_orders(orders), stg_line_items(lineitem))
+    return _rebuilt(spark, order_items_summary(stg_orders(orders), stg_line_items(lineitem)), "order_items_summary")
 
 
 def run_fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order fact table of the tables under ``tables_dir``, ordered by order date."""
+    """Rebuild the order fact table of the tables under ``tables_dir``; the table in order-date order."""
     orders, lineitem = _inputs(spark, tables_dir)
-    return fct_orders(stg_orders(orders), summarize_lines(stg_line_items(lineitem)))
+    facts = fct_orders(stg_orders(orders), summarize_lines(stg_line_items(lineitem)), sort=False)
+    return _rebuilt(spark, facts, "fct_orders").orderBy(*_by_order_date())
 
 
 def run_check_suite(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareflow import session
-from wareflow.operators.joins import orphans, sized
+from wareflow.operators.joins import orphans
 from wareflow.plans.restaurant_schema import LOAD_ORDER, PRIMARY_KEYS, RELATIONSHIPS, REQUIRED, SCHEMAS, TEXT_LIMITS
 from wareflow.sources import tables
 
@@ -85,8 +85,7 @@ def _orphan_rules(name: str, rows: DataFrame, loaded: dict[str, DataFrame], cach
             F.col(ccol).alias(flag)
         ).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(missing)
-        # The size check's count fills the cache that the join below then reads.
-        rows = rows.join(sized(missing), rows[ccol] == F.col(flag), "left")
+        rows = rows.join(missing, rows[ccol] == F.col(flag), "left")
         rows = rows.withColumn(
             "__rule",
             F.when(F.col("__rule").isNull() & F.col(flag).isNotNull(), F.lit(f"orphan_{ccol}")).otherwise(

@@ -39,7 +39,6 @@ from pyspark.sql.types import (
 
 from wareflow import session
 from wareflow.operators import upsert as upserts
-from wareflow.operators.joins import sized
 from wareflow.plans import countries as countries_plan
 from wareflow.plans import rates
 from wareflow.plans.restaurant_schema import SCHEMAS
@@ -200,6 +199,7 @@ def read_countries(spark: SparkSession, target: CountryTables) -> DataFrame:
 ROW_BUCKET = "row_bucket"
 LINE_MONTH = "line_month"
 ROWS_PER_BUCKET = 10_000_000
+MAX_ID_RANGES = 10_000
 
 
 @dataclass(frozen=True)
@@ -238,22 +238,25 @@ def append_new_lines(spark: SparkSession, batch: DataFrame, path: str, layout: L
     """Append the batch's lines whose ``row_id`` is not in the line table yet.
 
     Only stored rows with the batch's probe values (id ranges or days) are read for the
-    anti-join. Returns those probe values (a short list).
+    anti-join, or all stored rows if a batch has more than ``MAX_ID_RANGES`` ranges of sparse ids.
+    Returns the days, or the id ranges up to one more than that bound.
     """
     lines = batch.select(*LINE_SCHEMA.fieldNames()).dropDuplicates(["row_id"]).withColumns(layout.columns())
-    values = [r[0] for r in lines.select(layout.probe).distinct().collect()]
+    found = lines.select(layout.probe).distinct()
+    by_range = layout.probe == ROW_BUCKET
+    values = [r[0] for r in (found.limit(MAX_ID_RANGES + 1) if by_range else found).collect()]
     if not values:
         return values
     stored_schema = layout.schema()
     tables.ensure_table(spark, path, stored_schema, [layout.partition])
-    probe = _values_filter(layout.probe, values)
+    probe = F.lit(True) if by_range and len(values) > MAX_ID_RANGES else _values_filter(layout.probe, values)
     if layout.partition != layout.probe:
         parts = sorted({v.replace(day=1) for v in values if v is not None})
         probe = probe & _values_filter(layout.partition, parts + ([None] if None in values else []))
     stored = spark.read.schema(stored_schema).parquet(path).where(probe).select("row_id")
     fresh = lines.join(stored, "row_id", "left_anti")
     if layout.partition != layout.probe:
-        fresh = fresh.repartition(layout.partition).sortWithinPartitions(layout.probe)
+        fresh = fresh.hint("rebalance", layout.partition).sortWithinPartitions(layout.probe)
         fresh.write.mode("append").partitionBy(layout.partition).parquet(path)
     else:
         tables.append(fresh, path, [layout.partition])
@@ -279,7 +282,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def daily_category_sales(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Per (day, item_cat): sales and distinct orders of dated lines."""
-    menu = sized(menu_items.select("item_id", "item_cat", "item_price"))
+    menu = menu_items.select("item_id", "item_cat", "item_price")
     return (
         lines.where(F.col("created_at").isNotNull())
         .join(menu, "item_id", "left")
