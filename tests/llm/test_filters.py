@@ -26,6 +26,22 @@ def test_longest_site_rule_decides(spark):
     assert found == dict(enumerate([*urls.values(), ("", "", None, "allow")]))
 
 
+def test_topics_are_blocked_on_any_host(spark):
+    tasks.configure(spark)
+    blocked = (
+        "http://casino-royal.example.com/en/1 https://www.Poker-Stars.example.org/ http://pixel.ad-server.example.com/a http://freebets.example.com "
+        "http://online-pharmacy.example.com:8080/ http://live-cams.example.org http://seo-links.link-exchange.example.org http://a.example.org/x/Cheap-Meds/1 "
+        "http://a.example.org/online-casino.html http://a.example.org/free-porn http://example.casino/"
+    ).split()
+    allowed = (
+        "http://essex.example.org http://a.example.org/news/casino http://a.example.org/medicines/viagra/ http://a.example.org/free-betsy "
+        "http://adult-education.example.org http://farm.example.org/spam http://loads-track.example.org http://a.example.org/why-free-bets-cost-you http://download.example.org/free"
+    ).split()
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    found = {row.page_id: row.verdict for row in url_rules.judge_urls(pages, url_rules.TOPIC_RULES).collect()}
+    assert [url for k, url in enumerate(blocked + allowed) if found[k] == "block"] == blocked
+
+
 def test_misspelt_terms_count_and_quotations_count_less():
     trie = toxicity.TermTrie(toxicity.Lexicon(("idiot", "scum"), ("moron",), frozenset({"idiom"})))
     assert [trie.distance(word) for word in ("idiot", "idiott", "diot", "idito", "sum", "moronic", "plain", "")] == [0, 1, 1, None, None, 0, None, None]

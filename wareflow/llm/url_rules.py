@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,24 @@ def site_rule(verdict: str, host: str, path: str) -> Rule:
 
 
 def topic_rule(*words: str) -> Rule:
-    """Blocks hosts with a label made of ``words`` joined by hyphens; any site rule outranks it."""
-    label = "-".join(words)
-    return Rule(None, BLOCK, rf"(?:[^/]*\.)?{re.escape(label)}\.[^/]*(?:/.*)?", words, 0)
+    """Blocks URLs that name a topic by ``words`` joined by hyphens; any site rule outranks it.
+
+    The words stand anywhere in the host. Two or more may also be the whole name of a folder or page; one
+    alone may not, since news and reference pages are filed under such names.
+    """
+    phrase = "-".join(words)
+    pattern = rf"(?:[^/]*[^/a-z0-9])?{phrase}(?![a-z0-9])"
+    if len(words) > 1:
+        pattern += rf"|[^/]*/(?:.*/)?(?ai:{phrase})(?:[/.]|\Z)"
+    return Rule(None, BLOCK, pattern, words, 0)
+
+
+def topic_rules(alone: str, first: str, second: str) -> list[Rule]:
+    """Rules for each word of ``alone``, and for each of ``first`` beside one of ``second`` in either
+    order, hyphenated or, in that order, written as one word."""
+    pairs = list(product(first.split(), second.split()))
+    phrases = [(word,) for word in alone.split()] + [("".join(pair),) for pair in pairs] + pairs + [pair[::-1] for pair in pairs]
+    return [topic_rule(*phrase) for phrase in dict.fromkeys(phrases)]
 
 
 SITE_RULES = (
@@ -56,14 +72,23 @@ SITE_RULES = (
     site_rule(ALLOW, "org", "/fr/"),
 )
 
-# Host labels of adverts, tracking, gambling, pill shops, adult pages and link farms.
+_OFFERS = "best buy cheap discount free online order top"
+
 TOPIC_RULES = (
-    topic_rule("ads", "track"),
-    topic_rule("free", "bets"),
-    topic_rule("casino", "win"),
-    topic_rule("cheap", "pills"),
-    topic_rule("adult", "x"),
-    topic_rule("spam", "farm"),
+    # Adverts and tracking.
+    *topic_rules("adserver adservers adservice adsystem adtech doubleclick", "ad ads advert adverts banner click pixel", "click exchange media network server serve sync track tracker tracking"),
+    # Gambling.
+    *topic_rules(
+        "baccarat bingo blackjack casino casinos gambling jackpot jackpots poker roulette sportsbook",
+        f"{_OFFERS} bonus football live lucky sport sports win",
+        "bet bets betting casino casinos gambling jackpot poker roulette slots",
+    ),
+    # Pill shops.
+    *topic_rules("cialis levitra viagra", f"{_OFFERS} diet", "cialis drugs levitra meds pharmacy pill pills tramadol viagra xanax"),
+    # Adult pages.
+    *topic_rules("camgirls hentai porn porno xxx", f"{_OFFERS} adult live nude sex", "cam cams hentai porn porno sex tube x xxx"),
+    # Link farms.
+    *topic_rules("linkfarm", "backlink backlinks link links seo spam", "farm farms exchange spam"),
 )
 
 
