@@ -62,6 +62,24 @@ def test_terms_are_learnt_from_labelled_rows(spark):
     assert toxicity.learn_lexicon(docs, labels.limit(0)) == toxicity.Lexicon((), (), frozenset())
 
 
+def test_one_misspelt_term_decides_unless_clean_words_are_as_near(spark):
+    tasks.configure(spark)
+    rng = random.Random(6)
+    plain = [f"{a}{b}" for a in "bcdfg" for b in ("ane", "olt", "umi", "erk")]
+    # Made-up insults: "vilething" has one near-word in clean texts, "grobane" many, each seen once.
+    rows = [(k, " ".join(rng.choices(plain, k=9) + [("vilething", "grobane")[k % 8 == 0]] * (k % 4 == 0) + rng.choices(plain, k=5))) for k in range(400)]
+    chosen = [row.doc_id for row in spark.range(400).toDF("doc_id").where((F.col("doc_id") % 4 == 1) & ~toxicity.held_out(F.col("doc_id"))).collect()]
+    near = ["vikething", *(f"grob{letter}ne" for letter in "bcdefghijklmnopqrstuvwxyz"), *(f"gro{letter}ane" for letter in "cdefghijklmnopqrstuvwxyz")]
+    for k, word in zip(chosen, near):
+        rows[k] = (k, f"{rows[k][1]} {word}")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lexicon = toxicity.learn_lexicon(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    trie = toxicity.TermTrie(lexicon)
+    assert lexicon.words == ("grobane", "vilething")
+    assert all(trie.score(f"you {word} there") >= 0.5 for word in ("vilething", "grobane", "vlething", "vilxething", "vioething"))
+    assert all(trie.score(text) < 0.5 for text in ("you vikething there", "you grxbane there", "you grobbne there", 'he said "you vlething" there'))
+
+
 def test_benchmark_passages_are_found_wherever_they_start(spark):
     tasks.configure(spark)
     rng = random.Random(3)

@@ -9,6 +9,7 @@ decide how much it counts: a quoted or reported insult counts for less than one
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -34,8 +35,9 @@ STEM_LENGTHS = (5, 6)
 # From this length on a word one edit away counts as the term misspelt.
 LEAST_MISSPELT = 5
 
-# How far a match alone moves the score from 0 to 1, and what is left of that in a quotation.
-EXACT_WEIGHT, MISSPELT_WEIGHT, QUOTED_SHARE = 0.6, 0.45, 0.25
+# How far a match alone moves the score from 0 to 1, and what is left of that in a quotation. A misspelt
+# term weighs as much, less the share of such matches that would be ordinary words.
+EXACT_WEIGHT, QUOTED_SHARE = 0.6, 0.25
 NO_MATCH_SCORE = 0.01
 
 CONTEXT_WORDS = 6
@@ -49,11 +51,13 @@ REPORTING_WORDS = frozenset(
 
 
 class Lexicon(NamedTuple):
-    """Whole words, stems that any ending may follow, and ordinary words one edit from a term."""
+    """Whole words, stems that any ending may follow, ordinary words one edit from a term, and what each
+    of the whole words weighs when misspelt (as much as spelt right where not given)."""
 
     words: tuple[str, ...]
     stems: tuple[str, ...]
     ordinary: frozenset[str]
+    misspelt: tuple[float, ...] = ()
 
 
 class TermTrie:
@@ -61,31 +65,33 @@ class TermTrie:
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
+        self.misspelt = dict(zip(lexicon.words, lexicon.misspelt))
         self.root: dict = {}
         for term, end in [*((word, "word") for word in lexicon.words), *((stem, "stem") for stem in lexicon.stems)]:
             node = self.root
             for letter in term:
                 node = node.setdefault(letter, {})
-            node[end] = len(term)
+            node[end] = term
         self.weight = lru_cache(maxsize=CACHED_WORDS)(self._weight)
 
-    def distance(self, word: str) -> int | None:
-        """Edits between the word and the nearest term: 0, 1, or None if there is none that near.
+    def nearest(self, word: str) -> tuple[int | None, list[str]]:
+        """Edits between the word and the nearest term: 0, 1, or None if there is none that near; and
+        the terms one edit away.
 
         A state of the walk is a node of the trie, the letters of the word read so far, and the
         edits made.
         """
-        best, states, length = None, [(self.root, 0, 0)], len(word)
+        near, states, length = set(), [(self.root, 0, 0)], len(word)
         while states:
             node, at, edits = states.pop()
             if "stem" in node and edits == 0:
-                return 0
+                return 0, []
             rest = length - at
             if rest + edits <= 1 and "word" in node:
                 if rest + edits == 0:
-                    return 0
-                if node["word"] >= LEAST_MISSPELT:
-                    best = 1
+                    return 0, []
+                if len(node["word"]) >= LEAST_MISSPELT:
+                    near.add(node["word"])
             if rest and word[at] in node:
                 states.append((node[word[at]], at + 1, edits))
             if edits == 0:
@@ -96,13 +102,17 @@ class TermTrie:
                         states.append((child, at, 1))
                         if rest and letter != word[at]:
                             states.append((child, at + 1, 1))
-        return best
+        return (1 if near else None), sorted(near)
+
+    def distance(self, word: str) -> int | None:
+        """Edits between the word and the nearest term: 0, 1, or None if there is none that near."""
+        return self.nearest(word)[0]
 
     def _weight(self, word: str) -> float:
-        distance = self.distance(word)
+        distance, near = self.nearest(word)
         if distance == 0:
             return EXACT_WEIGHT
-        return MISSPELT_WEIGHT if distance and word not in self.lexicon.ordinary else 0.0
+        return max((self.misspelt.get(term, EXACT_WEIGHT) for term in near), default=0.0) if word not in self.lexicon.ordinary else 0.0
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; each match takes its weight of what the others left to 1."""
@@ -131,6 +141,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def misspelt_weights(planted: dict[str, int], clean: dict[str, tuple[int, list[str]]]) -> dict[str, float]:
+    """What each term weighs when misspelt.
+
+    ``planted`` tells how often a term stands in toxic documents; each time a misspelling is planted
+    there. ``clean`` has the ordinary words one edit from a term: how often each occurs, and the terms. One
+    that occurs once would be unknown, and taken for the misspelt term, had its document not been
+    learnt from; so many false matches are to be expected in other documents.
+    """
+    false = Counter(term for times, terms in clean.values() if times == 1 for term in terms)
+    return {term: EXACT_WEIGHT * times / (times + false[term]) for term, times in planted.items()}
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn the terms from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
@@ -162,20 +184,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         .agg(F.count(F.lit(1)).alias("times"))
         .groupBy("term")
         .agg(F.count("neighbours").alias("toxic"), F.sum(F.when(F.col("neighbours").isNull(), F.col("times")).otherwise(1)).alias("all"))
-        .where(F.col("all") >= LEAST_TOXIC)
         .persist()
     )
     try:
-        terms = [row.term for row in counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))).collect()]
-        lexicon = Lexicon(
-            tuple(sorted(term for term in terms if not term.endswith("*"))),
-            tuple(sorted(term[:-1] for term in terms if term.endswith("*"))),
-            frozenset(),
-        )
+        found = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))).collect()
+        planted = {row.term: row.toxic for row in sorted(found) if not row.term.endswith("*")}
+        lexicon = Lexicon(tuple(planted), tuple(sorted(row.term[:-1] for row in found if row.term.endswith("*"))), frozenset())
         shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-        clean = counts.where((F.col("toxic") < LEAST_SHARE * F.col("all")) & ~F.endswith("term", F.lit("*"))).select("term")
-        near = tasks.map_rows(clean, lambda word: (word, _worker_trie(shared.value).distance(word)), "term string, distance int")
-        return lexicon._replace(ordinary=frozenset(row.term for row in near.where("distance = 1").collect()))
+        clean = counts.where((F.col("toxic") < LEAST_SHARE * F.col("all")) & ~F.endswith("term", F.lit("*"))).select("term", "all")
+        near = tasks.map_rows(
+            clean, lambda word, times: (word, times, _worker_trie(shared.value).nearest(word)[1]), "term string, times long, near array<string>"
+        )
+        ordinary = {row.term: (row.times, row.near) for row in near.where(F.size("near") > 0).collect()}
+        return lexicon._replace(ordinary=frozenset(ordinary), misspelt=tuple(misspelt_weights(planted, ordinary).values()))
     finally:
         counts.unpersist()
 
