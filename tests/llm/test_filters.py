@@ -94,6 +94,18 @@ def test_benchmark_passages_are_found_wherever_they_start(spark):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    tasks.configure(spark)
+    words = [f"w{k}" for k in range(40)]
+    items = {n: " ".join(words[:n]) for n in (1, 4, 5, 10)} | {20: " ".join(words[:4])}
+    texts = [f"One {' '.join(words[:n]).upper()} more {' '.join(words[:n])}" for n in (1, 4, 5, 10)] + ["w1 w0w1 w2", "w2 w1 w3", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), (30, "")], "item_id long, text string")
+    found = {tuple(row) for row in decontaminate.find_passages(docs, benchmark).collect()}
+    held = {0: (1,), 1: (1, 4, 20), 2: (1, 4, 5, 20), 3: (1, 4, 5, 10, 20)}
+    assert found == {(doc, item, 1.0, 1) for doc, some in held.items() for item in some}
+
+
 def test_page_text_keeps_the_article_only(spark):
     tasks.configure(spark)
     page = "<nav>Menu</nav><div>Site notice of today</div><p>{} &amp; <b>more</b>\n text</p><script>var a='</p>'</script><div class='ad'>Buy</div><footer>End"

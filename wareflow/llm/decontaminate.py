@@ -5,7 +5,8 @@ A window's SimHash takes, bit by bit, the majority of its words' hashes. An inde
 fingerprint finds all item windows within the radius: two fingerprints that differ in at most three
 bits agree in one of four blocks. The item's whole stretch of the document is then compared with it.
 
-The window of an item is small enough to fit between the changes that a similar passage can have.
+The window of an item is small enough to fit between the changes that a similar passage can have. Items
+too short for any window allow no change at all, so a hash of all their words finds them.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from wareflow.sources import tables
 SIMILARITY = 0.8
 RADIUS, BLOCK_BITS = 3, 16
 
-# Document windows start at every fourth word, item windows at every word. Items too short for the
-# smallest window are ignored: so few words occur by chance.
+# Document windows start at every fourth word, item windows at every word.
 STEP, SMALLEST_WINDOW = 4, 8
 
 # Items that one pass over the documents looks for; their index is broadcast.
@@ -39,16 +39,25 @@ def window_size(n_words: int, similarity: float = SIMILARITY) -> int:
     return size if size >= SMALLEST_WINDOW and size <= unchanged else 0
 
 
-def fingerprints(words: np.ndarray, size: int, step: int = 1) -> np.ndarray:
-    """SimHash of each window of ``size`` words that starts at a multiple of ``step``."""
+def bit_sums(words: np.ndarray, step: int = 1) -> np.ndarray:
+    """How often each bit is set in the hashes before every word whose number is a multiple of ``step``.
+
+    Sums beyond 16 bits wrap around, which leaves their differences over a window right.
+    """
     groups = len(words) // step
-    if groups * step < size:
-        return np.empty(0, np.uint64)
     bits = np.unpackbits(words[: groups * step].view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((groups + 1, 64), np.uint32)
-    np.cumsum(bits.reshape(groups, step, 64).sum(axis=1, dtype=np.uint32), axis=0, dtype=np.uint32, out=sums[1:])
+    sums = np.zeros((groups + 1, 64), np.uint16)
+    for k in range(step):
+        sums[1:] += bits[k::step]
+    return np.cumsum(sums, axis=0, dtype=np.uint16)
+
+
+def fingerprints(sums: np.ndarray, size: int, step: int = 1) -> np.ndarray:
+    """SimHash of each window of ``size`` words that starts at a multiple of ``step``, given the bit sums."""
     span = size // step
-    return np.packbits(2 * (sums[span:] - sums[:-span]) > size, axis=1).view(np.uint64).ravel()
+    if len(sums) <= span:
+        return np.empty(0, np.uint64)
+    return np.packbits(sums[span:] - sums[:-span] > size // 2, axis=1).view(np.uint64).ravel()
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -60,16 +69,22 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """The windows of the items, by size and by each block of their fingerprints."""
+    """The windows of the items, by size and by each block of their fingerprints; short items, by their
+    number of words and the hash of them all."""
 
     def __init__(self, items: list[tuple]):
         self.words = [(item_id, hashing.word_hashes(text)) for item_id, text in items]
+        self.short: dict[int, dict[int, list[int]]] = {}
         windows: dict[int, list[np.ndarray]] = {}
         for number, (_, words) in enumerate(self.words):
             if size := window_size(len(words)):
-                found = fingerprints(words, size)
+                found = fingerprints(bit_sums(words), size)
                 rows = np.column_stack((found, np.full(len(found), number, np.uint64), np.arange(len(found), dtype=np.uint64)))
                 windows.setdefault(size, []).append(rows)
+            elif len(words):
+                whole = int(hashing.shingle_hashes(words, len(words))[0])
+                self.short.setdefault(len(words), {}).setdefault(whole, []).append(number)
+        self.wholes = {size: np.array(sorted(items), np.uint64) for size, items in self.short.items()}
         self.windows = {size: np.concatenate(rows) for size, rows in windows.items()}
         self.blocks = {
             size: [self._sorted(rows[:, 0] >> np.uint64(shift) & np.uint64(2**BLOCK_BITS - 1)) for shift in range(0, 64, BLOCK_BITS)]
@@ -93,20 +108,32 @@ class ItemIndex:
             close = np.bitwise_count(found[window] ^ rows[match, 0]) <= RADIUS
             yield from zip(window[close].tolist(), rows[match[close], 1].tolist(), rows[match[close], 2].tolist())
 
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Items that a text may hold, by number, and where their first word would stand in it."""
+        sums = bit_sums(words, STEP)
+        for size in self.windows:
+            for window, item, start in self.near(size, fingerprints(sums, size, STEP)):
+                yield item, window * STEP - start
+        for size, wholes in self.wholes.items():
+            found = hashing.shingle_hashes(words, size)
+            places = np.flatnonzero(wholes[np.minimum(np.searchsorted(wholes, found), len(wholes) - 1)] == found)
+            for whole, first in zip(*(values.tolist() for values in np.unique(found[places], return_index=True))):
+                for item in self.short[size][whole]:
+                    yield item, int(places[first])
+
     def passages(self, text: str | None) -> dict[int, tuple[float, int]]:
         """Items found in a text, by number, each with its best similarity and first word there."""
         words, best = hashing.word_hashes(text), {}
         tried = set()
-        for size in self.windows:
-            for window, item, start in self.near(size, fingerprints(words, size, STEP)):
-                begin = max(0, window * STEP - start)
-                if (item, begin) not in tried:
-                    tried.add((item, begin))
-                    item_words = self.words[item][1]
-                    passage = words[begin : window * STEP - start + len(item_words)]
-                    score = weighted_similarity(hashing.shingle_hashes(passage), hashing.shingle_hashes(item_words))
-                    if score >= SIMILARITY and (score, -begin) > best.get(item, (0, 0)):
-                        best[item] = score, -begin
+        for item, place in self.candidates(words):
+            begin = max(0, place)
+            if (item, begin) not in tried:
+                tried.add((item, begin))
+                item_words = self.words[item][1]
+                passage = words[begin : place + len(item_words)]
+                score = weighted_similarity(hashing.shingle_hashes(passage), hashing.shingle_hashes(item_words))
+                if score >= SIMILARITY and (score, -begin) > best.get(item, (0, 0)):
+                    best[item] = score, -begin
         return {item: (score, -begin) for item, (score, begin) in best.items()}
 
 
@@ -115,8 +142,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row per document and item found there: ``doc_id``, ``item_id``, ``similarity`` and
     ``first_word``, the passage's place in words from 0. Clean, null and empty texts give no rows;
-    equal items are found together, repeated documents each by themselves. An empty benchmark gives
-    no rows. A larger benchmark takes more passes over the documents.
+    equal items are found together, repeated documents each by themselves. An item of few words is found
+    wherever they follow each other, be it by chance. An empty benchmark gives no rows. A larger benchmark takes more passes over the documents.
     """
     spark = docs.sparkSession
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
