@@ -103,7 +103,7 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     benchmark = spark.createDataFrame([*items.items(), (30, "")], "item_id long, text string")
     found = {tuple(row) for row in decontaminate.find_passages(docs, benchmark).collect()}
     held = {0: (1,), 1: (1, 4, 20), 2: (1, 4, 5, 20), 3: (1, 4, 5, 10, 20)}
-    assert found == {(doc, item, 1.0, 1) for doc, some in held.items() for item in some}
+    assert found == {(doc, item, 1.0, 1, len(items[item].split())) for doc, some in held.items() for item in some}
 
 
 def test_page_text_keeps_the_article_only(spark):

@@ -140,14 +140,15 @@ class ItemIndex:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
-    Returns a row per document and item found there: ``doc_id``, ``item_id``, ``similarity`` and
-    ``first_word``, the passage's place in words from 0. Clean, null and empty texts give no rows;
-    equal items are found together, repeated documents each by themselves. An item of few words is found
-    wherever they follow each other, be it by chance. An empty benchmark gives no rows. A larger benchmark takes more passes over the documents.
+    Returns a row per document and item found there: ``doc_id``, ``item_id``, ``similarity``,
+    ``first_word``, the passage's place in words from 0, and ``item_words``, the item's length. Clean,
+    null and empty texts give no rows; equal items are found together, repeated documents each by
+    themselves. An item of few words is found wherever they follow each other, be it by chance. An empty
+    benchmark gives no rows. A larger benchmark takes more passes over the documents.
     """
     spark = docs.sparkSession
     passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
-    schema = f"doc_id {tasks.type_of(docs, 'doc_id')}, item_id {tasks.type_of(benchmark, 'item_id')}, similarity double, first_word int"
+    schema = f"doc_id {tasks.type_of(docs, 'doc_id')}, item_id {tasks.type_of(benchmark, 'item_id')}, similarity double, first_word int, item_words int"
     found = []
     for k in range(passes):
         chosen = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
@@ -156,7 +157,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batch, index=index) -> Iterator[tuple]:
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 for item, (score, begin) in index.value.passages(text).items():
-                    yield doc_id, index.value.words[item][0], score, begin
+                    item_id, words = index.value.words[item]
+                    yield doc_id, item_id, score, begin, len(words)
 
         found.append(tasks.map_batches(docs.select("doc_id", "text"), search, schema))
     result = found[0]

@@ -138,28 +138,26 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough.
 
-    The texts are written to ``path`` first. Read from there, they are dealt out anew for each join,
-    so that Spark can split the many pairs of one leader over several tasks.
+    The shingle sets are written to ``path`` first. Read from there, they are dealt out anew for each
+    join, so that Spark can split the many pairs of one leader over several tasks.
     """
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     found = _texts_of(docs, nodes.join(wanted, "set_id").select("doc_id", "set_id"))
-    found.dropDuplicates(["set_id"]).write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
-    left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
+    sets = tasks.map_rows(found, lambda node, text: (node, hashing.shingle_set(text).tobytes()), "set_id long, shingles binary")
+    sets.dropDuplicates(["set_id"]).write.parquet(path)
+    sets = docs.sparkSession.read.parquet(path)
+    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b"))
 
     def compare(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        known: dict[int, np.ndarray] = {}
-        for a, b, text_a, text_b in zip(*(column.to_pylist() for column in batch.columns)):
-            for node, text in ((a, text_a), (b, text_b)):
-                if node not in known:
-                    known[node] = hashing.shingle_set(text)
-            both = len(np.intersect1d(known[a], known[b], assume_unique=True))
-            if OUT_OF * both >= SIMILAR * (len(known[a]) + len(known[b]) - both):
-                yield a, b
-
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+        for a, b, *packed in zip(*batch.columns):
+            first, second = (np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in packed)
+            both = len(np.intersect1d(first, second, assume_unique=True))
+            if OUT_OF * both >= SIMILAR * (len(first) + len(second) - both):
+                yield a.as_py(), b.as_py()
+
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")
     return tasks.map_batches(both, compare, "a long, b long").checkpoint()
 
 
@@ -207,8 +205,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead
     to. Texts with fewer than five words are one shingle; null, empty and blank texts have none and
-    stand alone. Rows with a null ``doc_id`` take part in links but never name a group of others.
-    Repeated rows stay repeated. Sets and shingles are compared by 64-bit hashes.
+    stand alone. Rows with a null ``doc_id`` link no others; they join a group only with a text that
+    also stands under an id, and else have a null ``component_id``. Repeated rows stay repeated. Sets
+    and shingles are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
     folder = session.new_run_dir(spark, "jaccard_join")
@@ -220,9 +219,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
     nodes = digests.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     named = nodes.where("doc_id is not null")
-    links = _links(docs, named, _leaders(index), f"{folder}/leader_texts")
+    links = _links(docs, named, _leaders(index), f"{folder}/leader_sets")
     groups = connected_components(links)
-    links = links.union(_links(docs, named, _candidates(index, groups), f"{folder}/candidate_texts"))
+    links = links.union(_links(docs, named, _candidates(index, groups), f"{folder}/candidate_sets"))
     groups = connected_components(links)
 
     members = nodes.join(groups, nodes.set_id == groups.node, "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))

@@ -10,9 +10,10 @@ A token may follow another when merging their joined bytes gives back exactly th
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -186,11 +187,6 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-@lru_cache(maxsize=2)
-def _worker_pieces(content: bytes) -> _Pieces:
-    return _Pieces(PrefixEncoder(parse_ranks(content)))
-
-
 _split = regex.compile(SPLIT_PATTERN).findall
 
 
@@ -199,17 +195,23 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
+def _shared_pieces(spark: SparkSession, ranks_path: str) -> Callable[[], _Pieces]:
+    """Sends the rank file to the workers; the function gives a worker its table of known pieces."""
+    content = _read(ranks_path)
+    ranks, key = spark.sparkContext.broadcast(content), hashlib.sha256(content).hexdigest()
+    return lambda: tasks.keep_in_worker(key, lambda: _Pieces(PrefixEncoder(parse_ranks(ranks.value))))
+
+
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode the whole ``text`` of each row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_tokens`` and ``token_ids``, the ids as little-endian unsigned 32-bit
     integers in one binary value. A null or empty text has no tokens; repeated rows stay repeated.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(_read(ranks_path))
+    pieces = _shared_pieces(docs.sparkSession, ranks_path)
 
     def encode_text(doc_id, text):
-        pieces = _worker_pieces(ranks.value)
-        packed = b"".join(map(pieces.__getitem__, _split(text or "")))
+        packed = b"".join(map(pieces().__getitem__, _split(text or "")))
         return doc_id, len(packed) // 4, packed
 
     schema = f"doc_id {tasks.type_of(docs, 'doc_id')}, n_tokens long, token_ids binary"
@@ -218,11 +220,10 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for, to the rows of ``encode``."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(_read(ranks_path))
+    pieces = _shared_pieces(encoded.sparkSession, ranks_path)
 
     def decode_ids(doc_id, n_tokens, token_ids):
-        encoder = _worker_pieces(ranks.value).encoder
-        return doc_id, n_tokens, token_ids, encoder.decode(np.frombuffer(token_ids, "<u4").tolist())
+        return doc_id, n_tokens, token_ids, pieces().encoder.decode(np.frombuffer(token_ids, "<u4").tolist())
 
     schema = f"doc_id {tasks.type_of(encoded, 'doc_id')}, n_tokens long, token_ids binary, decoded binary"
     return tasks.map_rows(encoded.select("doc_id", "n_tokens", "token_ids"), decode_ids, schema)

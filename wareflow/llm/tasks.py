@@ -6,7 +6,9 @@ names of its result without harm.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wareflow import session
 
-# Rows handed to Python at once; keeps a batch of very long texts within a worker's memory.
-BATCH_ROWS = "500"
+# Rows and bytes handed to Python at once; keep a batch of very long texts within a worker's memory.
+BATCH_ROWS, BATCH_BYTES = "500", "16m"
+
+_State = TypeVar("_State")
+_kept: dict = {}
+
+
+def keep_in_worker(key: Hashable, build: Callable[[], _State]) -> _State:
+    """What ``build`` gives, kept by this worker for its next batches and tasks under ``key``.
+
+    A worker outlives the jobs it serves. It keeps one such object at a time, so that the tables and
+    caches of an earlier job don't stay in memory beside those of the present one.
+    """
+    if key not in _kept:
+        _kept.clear()
+        gc.collect()
+        _kept[key] = build()
+    return _kept[key]
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's session settings and the batch size for long texts."""
+    """Apply the library's session settings and the batch sizes for long texts."""
     session.configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark
 
 

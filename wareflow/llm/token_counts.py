@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterator
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from wareflow.sources import tables
 MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
-# The frequent words come from this many texts, none longer than this. The choice changes how often
-# a worker must encode a word itself, never a count.
+# The frequent words come from about this many texts of all files, none longer than this. The choice
+# changes how often a worker must encode a word itself, never a count.
 SAMPLE_TEXTS = 2_000
 SAMPLE_TEXT_LENGTH = 20_000
 FREQUENT_WORDS = 50_000
@@ -65,17 +67,13 @@ class _Lengths(dict):
         return len(self.model.encode("a ")) - len(self.model.encode("a"))
 
 
-@lru_cache(maxsize=2)
-def _worker_lengths(model: bytes, frequent: tuple[tuple[str, int], ...]) -> _Lengths:
-    return _Lengths(model, dict(frequent))
-
-
-def frequent_lengths(docs: DataFrame, model: bytes) -> tuple[tuple[str, int], ...]:
-    """Frequent words of a bounded sample of the texts, with their token counts."""
-    sample = docs.where(F.length("text") <= SAMPLE_TEXT_LENGTH).select("text").take(SAMPLE_TEXTS)
-    words = Counter(word for row in sample for word in split_words(row.text) if len(word) <= CACHED_LENGTH)
+def frequent_lengths(docs: DataFrame, model: bytes) -> dict[str, int]:
+    """Frequent words of a bounded sample over all texts, with their token counts."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    sample = docs.select("text").sample(share, seed=1).where(F.length("text") <= SAMPLE_TEXT_LENGTH).limit(2 * SAMPLE_TEXTS)
+    words = Counter(word for row in sample.collect() for word in split_words(row.text) if len(word) <= CACHED_LENGTH)
     lengths = _Lengths(model, {})
-    return tuple((word, lengths[word]) for word, _ in words.most_common(FREQUENT_WORDS))
+    return {word: lengths[word] for word, _ in words.most_common(FREQUENT_WORDS)}
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = CONTEXT_TOKENS) -> DataFrame:
@@ -88,13 +86,15 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = CONTEXT_TOKENS)
     with open(model_path, "rb") as file:
         model = file.read()
     shared = docs.sparkSession.sparkContext.broadcast((model, frequent_lengths(docs, model)))
+    key = uuid.uuid4().hex
 
-    def count(doc_id, text):
-        lengths = _worker_lengths(*shared.value)
-        return doc_id, len((text or "").encode()), sum(map(lengths.__getitem__, split_words(text)))
+    def count(batch: pa.RecordBatch) -> Iterator[tuple]:
+        lengths = tasks.keep_in_worker(key, lambda: _Lengths(*shared.value))
+        for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            yield doc_id, len((text or "").encode()), sum(map(lengths.__getitem__, split_words(text)))
 
     schema = f"doc_id {tasks.type_of(docs, 'doc_id')}, n_bytes long, n_tokens long"
-    counted = tasks.map_rows(docs.select("doc_id", "text"), count, schema)
+    counted = tasks.map_batches(docs.select("doc_id", "text"), count, schema)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

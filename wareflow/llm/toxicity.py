@@ -9,8 +9,9 @@ decide how much it counts: a quoted or reported insult counts for less than one
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -190,10 +191,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         found = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))).collect()
         planted = {row.term: row.toxic for row in sorted(found) if not row.term.endswith("*")}
         lexicon = Lexicon(tuple(planted), tuple(sorted(row.term[:-1] for row in found if row.term.endswith("*"))), frozenset())
-        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+        trie = _shared_trie(docs.sparkSession, lexicon)
         clean = counts.where((F.col("toxic") < LEAST_SHARE * F.col("all")) & ~F.endswith("term", F.lit("*"))).select("term", "all")
         near = tasks.map_rows(
-            clean, lambda word, times: (word, times, _worker_trie(shared.value).nearest(word)[1]), "term string, times long, near array<string>"
+            clean, lambda word, times: (word, times, trie().nearest(word)[1]), "term string, times long, near array<string>"
         )
         ordinary = {row.term: (row.times, row.near) for row in near.where(F.size("near") > 0).collect()}
         return lexicon._replace(ordinary=frozenset(ordinary), misspelt=tuple(misspelt_weights(planted, ordinary).values()))
@@ -201,18 +202,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         counts.unpersist()
 
 
-@lru_cache(maxsize=2)
-def _worker_trie(lexicon: Lexicon) -> TermTrie:
-    return TermTrie(lexicon)
+def _shared_trie(spark: SparkSession, lexicon: Lexicon) -> Callable[[], TermTrie]:
+    """Sends the lexicon to the workers; the function gives a worker its trie."""
+    shared, key = spark.sparkContext.broadcast(lexicon), uuid.uuid4().hex
+    return lambda: tasks.keep_in_worker(key, lambda: TermTrie(shared.value))
 
 
 def toxicity(text: Column, lexicon: Lexicon) -> Column:
     """Score of a whole text from 0 (clean) to 1; null and empty texts score as clean."""
-    shared = SparkSession.active().sparkContext.broadcast(lexicon)
+    shared = _shared_trie(SparkSession.active(), lexicon)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trie = _worker_trie(shared.value)
+        trie = shared()
         for texts in batches:
             yield texts.map(trie.score).astype(float)
 
