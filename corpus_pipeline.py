@@ -1,6 +1,8 @@
 """From raw documents to token ids: toxic texts, near-copies and benchmark leaks go on the way.
 
-Each stage reads what the one before it kept from a Parquet table.
+Each stage reads what the one before it kept from a Parquet table. Null and empty texts pass the three
+filters and end with no tokens. Repeated rows are judged alike and stay repeated. A row without an id
+passes too, since nothing can name it. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from wareflow.llm import decontaminate, jaccard_join, prefix_bpe, tasks, toxicit
 from wareflow.sources import tables
 
 
+# Shorter benchmark items, such as a one-word answer, stand in ordinary documents by chance.
+LEAST_ITEM_WORDS = 5
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is not among ``rejected`` (``doc_id``)."""
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -34,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark passage."""
+    """Keep the documents that hold no benchmark item of five or more words."""
     tasks.configure(spark)
-    return _without(docs, decontaminate.find_passages(docs, tables.load(spark, sf_dir, "benchmark")))
+    found = decontaminate.find_passages(docs, tables.load(spark, sf_dir, "benchmark"))
+    return _without(docs, found.where(F.col("item_words") >= LEAST_ITEM_WORDS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
