@@ -10,6 +10,7 @@ import datetime as _dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same, duck
 from wareflow.plans import rates
 from wareflow.sources import payloads, tables
 from wareflow.streaming import loaders
@@ -46,6 +47,54 @@ def test_failed_rebuild_keeps_the_table(spark, scratch):
     assert spark.read.parquet(path).count() == 3
 
 
+@pytest.mark.parametrize("failing", [1, 2, 3])
+def test_rebuild_that_fails_while_versions_switch_keeps_a_whole_table(spark, scratch, monkeypatch, failing):
+    """Each of the three renames fails once, be it for good (the job dies) or just that time."""
+    rename, calls = tables._rename, []
+
+    def broken(*args):
+        calls.append(args)
+        if len(calls) == failing or (dies and len(calls) > failing):
+            raise OSError("made up")
+        rename(*args)
+
+    for dies in (False, True):
+        path = os.path.join(scratch, uuid.uuid4().hex)
+        tables.materialize(spark.range(5), path)
+        calls.clear()
+        monkeypatch.setattr(tables, "_rename", broken)
+        with pytest.raises(OSError):
+            tables.materialize(spark.range(9), path)
+        monkeypatch.setattr(tables, "_rename", rename)
+        assert tables.table_exists(spark, path)
+        assert spark.read.parquet(path).count() == (9 if failing == 3 else 5)
+        tables.materialize(spark.range(7), path)
+        assert spark.read.parquet(path).count() == 7
+
+
+def test_sales_stream_recovers_every_day_after_a_failed_rebuild(spark, odd, scratch, monkeypatch):
+    """The second batch fails in the last step of its rebuild and is replayed."""
+    root = os.path.join(scratch, uuid.uuid4().hex)
+    lines, menu = tables.load(spark, odd, "order_lines"), tables.load(spark, odd, "menu_items")
+    first, second = (lines.where(F.coalesce(F.month("created_at") % 2 == k, F.lit(True))) for k in (0, 1))
+    result = tables.table_path(root, "sales")
+    tables.ensure_table(spark, result, loaders.SALES_SCHEMA)
+    loaders.sales_by_category_batch(spark, first, tables.table_path(root, "lines"), result, menu)
+    rename = tables._rename
+
+    def broken(spark, path, new_path):
+        if path.endswith(tables.SPARE):
+            raise OSError("made up")
+        rename(spark, path, new_path)
+
+    monkeypatch.setattr(tables, "_rename", broken)
+    with pytest.raises(OSError):
+        loaders.sales_by_category_batch(spark, second, tables.table_path(root, "lines"), result, menu)
+    monkeypatch.setattr(tables, "_rename", rename)
+    loaders.sales_by_category_batch(spark, second, tables.table_path(root, "lines"), result, menu)
+    assert_same(loaders.read_sales(spark, result), duck(odd, loaders.SALES_BY_CATEGORY_STREAM_SQL))
+
+
 def test_only_a_whole_json_value_is_accepted(spark):
     bodies = ['[{"id":"a"}]', '[{"id":"a"}] trailing', '[{"id":"a"}][{"id":"b"}]', '[1],[2]', "", None, '{"error":1}', "[", '[]']
     found = payloads.with_elements(spark.createDataFrame([(b,) for b in bodies], "body string"))

@@ -1,7 +1,8 @@
 """Reading and writing Parquet tables.
 
-A table lives at ``<base>/<name>.parquet`` (a file or a folder of part files). Writes go
-through Spark's file commit protocol, so a failed job leaves the previous table in place.
+A table lives at ``<base>/<name>.parquet`` (a file or a folder of part files). Rebuilds write a new
+version beside it and then switch names, so a failed job leaves the previous table in place. On a
+file system whose renames aren't atomic, a reader may find no table for the length of the switch.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from pyspark.sql.types import StructType
 from wareflow import session
 
 
+# Endings of the folders beside a table: for the version being written or last replaced, and, while two
+# versions switch names, for the old one.
+SPARE, REPLACED = ".spare", ".replaced"
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -48,30 +54,35 @@ def materialize(
     partition_by: list[str] | None = None,
     sort_by: list[Column | str] | None = None,
 ) -> None:
-    """Rebuild the table at ``path`` from ``df`` in full (overwrite).
+    """Rebuild the table at ``path`` from ``df`` in full; ``df`` may read that table.
 
-    Where a table exists, the new rows are first written to a folder of their own, so a job that
-    fails on the way leaves the table as it was. That folder stays if the last copy fails.
+    The new version is written to a folder of its own, ``<path>.spare``, and takes the table's name
+    only when it is complete. The version that it replaces becomes the spare one, which the next
+    rebuild overwrites. A rebuild that fails at any point leaves the old rows in the table.
 
     ``sort_by`` range-partitions and sorts the output, so files carry tight min/max
     statistics on those columns and readers get the rows in that order.
     """
-    if sort_by:
-        df = df.orderBy(*sort_by)
-    else:
-        df = _rebalanced(df, partition_by)
-    spark, staging = df.sparkSession, None
-    if table_exists(spark, path):
-        staging = session.new_run_dir(spark, "rebuild")
-        df.write.parquet(staging)
-        df = spark.read.schema(df.schema).parquet(staging)
-        df = df.orderBy(*sort_by) if sort_by else _rebalanced(df, partition_by)
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    _settle(spark, path)
+    df = df.orderBy(*sort_by) if sort_by else _rebalanced(df, partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if staging:
-        remove_own(spark, staging)
+    writer.parquet(path + SPARE)
+    try:
+        if _exists(spark, path):
+            _rename(spark, path, path + REPLACED)
+        _rename(spark, path + SPARE, path)
+    finally:
+        _settle(spark, path)
+        spark.catalog.refreshByPath(path)
+
+
+def _settle(spark: SparkSession, path: str) -> None:
+    """Finish or undo a switch of versions that was cut off, so that ``path`` holds a whole table."""
+    if _exists(spark, path + REPLACED):
+        _rename(spark, path + REPLACED, path + SPARE if _exists(spark, path) else path)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -93,29 +104,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _at(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _at(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    fs, hadoop_path = _at(spark, path)
+    if not fs.rename(hadoop_path, _at(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has been written at ``path``, also if its last rebuild was cut off."""
+    _settle(spark, path)
+    return _exists(spark, path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, such as a table of part files."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _at(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the caller created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
     """Create an empty table with ``schema`` at ``path`` when none exists yet."""
     if not table_exists(spark, path):
