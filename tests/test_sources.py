@@ -41,6 +41,28 @@ def test_csv_fail_fast_on_bad_row(spark, scratch):
         files.read_csv(spark, path, SCHEMAS["shifts"]).collect()
 
 
+def test_csv_keeps_every_text_time_and_decimal(spark, scratch):
+    """Texts made up to break a CSV file."""
+    texts = [None, "", " ", " a ", "a,b", 'q"q', '"', '""', "\\", 'a\\"b', "l1\nl2", "l1\r\nl2", "r\rr", "\n", "É中😀", "null", "\\N", "#x", "0012"]
+    at = _dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    rows = [(k, text, text, at if k % 2 else None, Decimal("-1.50") if k % 3 else None, k % 2 == 0) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:3], "id long, a string, b string, at timestamp_ntz, price decimal(10,2), flag boolean")
+    path = _dir(scratch, "csv")
+    files.write_csv(df, path)
+    assert sorted(files.read_csv(spark, path, df.schema).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+@pytest.mark.parametrize("line", ["1,1.234", "1,x", "x,1.00", "1", "1,2,3", "1.5,1", "1,123456789.00"])
+def test_csv_values_that_do_not_fit_fail_the_read(spark, scratch, line):
+    path = _dir(scratch, "badcsv")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.csv"), "w") as fh:
+        fh.write(f"id,price\n1,2.50\n{line}\n")
+    schema = spark.createDataFrame([], "id int, price decimal(10,2)").schema
+    with pytest.raises(Exception):
+        files.read_csv(spark, path, schema).collect()
+
+
 def test_jdbc_round_trip_embedded_derby(spark):
     url = f"jdbc:derby:memory:wareflow{uuid.uuid4().hex[:8]};create=true"
     staff = spark.createDataFrame(

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wareflow import session
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -73,6 +75,23 @@ def top_n(
     return ranked.withColumn(rank_col, F.row_number().over(w))
 
 
+def count_below(df: DataFrame, value: str) -> DataFrame:
+    """Each distinct ``value`` with ``below``, the number of rows whose value is strictly lower.
+
+    The exact form of a rank over the whole table without sorting it in one task: equal values are
+    counted, sorted into ranges, and counted on within each range from the sum of the ranges before.
+    The ranges are checkpointed, so that every use sees the same ones. Null values are left out.
+    """
+    session.checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__rows"))
+    ranges = counts.repartitionByRange(value).withColumn("__range", F.spark_partition_id()).checkpoint()
+    earlier = F.coalesce(F.sum("__total").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = ranges.groupBy("__range").agg(F.sum("__rows").alias("__total")).select("__range", earlier.alias("__before"))
+    lower = Window.partitionBy("__range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("__before") + F.coalesce(F.sum("__rows").over(lower), F.lit(0))
+    return ranges.join(before, "__range").select(value, below.alias("below"))
+
+
 def trailing_range_stats(
     df: DataFrame,
     keys: Sequence[str],

@@ -3,12 +3,13 @@
 A response is accepted when its body is a JSON array whose every element has a string
 ``name.common``; otherwise it is refused whole (``not_array`` or ``missing_name``). Accepted
 responses are appended without deduplication, so a response stored twice gives its rows
-twice. ``latest_countries`` keeps one current record per ``cca3`` instead.
+twice. ``latest_countries`` keeps one current record per ``cca3`` instead, and
+``countries_history`` every version of it with the time in which it was valid.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -41,13 +42,7 @@ LATEST_SCHEMA = StructType(
     ]
 )
 
-REJECT_SCHEMA = StructType(
-    [
-        StructField("payload_id", LongType()),
-        StructField("fetched_at", TimestampType()),
-        StructField("reason", StringType()),
-    ]
-)
+STATE_COLUMNS = ["name", "cca2", "region", "subregion", "population"]
 
 
 def parse_country_payloads(payloads: DataFrame) -> DataFrame:
@@ -97,6 +92,29 @@ def latest_countries(payloads: DataFrame) -> DataFrame:
     return newest.select(*LATEST_SCHEMA.fieldNames())
 
 
+def _changes(versions: DataFrame, within: list[str]) -> DataFrame:
+    """The versions that differ from the one before them in their group, and each group's first."""
+    in_order = Window.partitionBy(*within).orderBy("fetched_at")
+    before = F.lag("state").over(in_order)
+    return versions.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+
+
+def countries_history(payloads: DataFrame) -> DataFrame:
+    """Every period of equal values per ``cca3``: the values, ``valid_from`` and ``valid_to``.
+
+    A code has one version per fetch time, from the last payload and element that hold it. A value that
+    returns later starts a new period; the last period is open and holds the current record. Unchanged
+    versions are dropped within each month first, so that only changes and one version a month meet in
+    the window over a country's whole history.
+    """
+    flat = flatten_countries(payloads, keep=["payload_id", "fetched_at"]).where("cca3 is not null and fetched_at is not null")
+    newest = latest_per_key(flat, ["cca3", "fetched_at"], ["payload_id", "pos"])
+    versions = newest.select("cca3", "fetched_at", F.date_trunc("month", "fetched_at").alias("month"), F.struct(*STATE_COLUMNS).alias("state"))
+    periods = _changes(_changes(versions, ["cca3", "month"]), ["cca3"])
+    ends = F.lead("fetched_at").over(Window.partitionBy("cca3").orderBy("fetched_at"))
+    return periods.select("cca3", "state.*", F.col("fetched_at").alias("valid_from"), ends.alias("valid_to"))
+
+
 def region_population(latest: DataFrame) -> DataFrame:
     """Per region and subregion of the current country records: countries, total population
     (nulls skipped) and countries without a population."""
@@ -152,6 +170,13 @@ def run_countries_latest(spark, tables_dir):
     return spark.read.schema(LATEST_SCHEMA).parquet(path)
 
 
+def run_countries_history(spark, tables_dir):
+    """Write the history of all country records as a table and return it."""
+    path = tables.table_path(session.new_run_dir(spark, "countries_history"), "countries_history")
+    tables.materialize(countries_history(_payloads(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB), using DuckDB's own JSON reader.
 
@@ -181,6 +206,19 @@ COUNTRIES_LATEST_SQL = f"""WITH {_COUNTRY_CTE}
 SELECT cca3, name, cca2, region, subregion, population, fetched_at FROM flat WHERE cca3 IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY cca3 ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1"""
 
+COUNTRIES_HISTORY_SQL = f"""WITH {_COUNTRY_CTE},
+versions AS (
+  SELECT cca3, fetched_at, (name, cca2, region, subregion, population) AS state, name, cca2, region, subregion, population
+  FROM flat WHERE cca3 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cca3, fetched_at ORDER BY payload_id DESC, pos DESC) = 1),
+starts AS (
+  SELECT *, lag(state) OVER (PARTITION BY cca3 ORDER BY fetched_at) IS DISTINCT FROM state
+            OR row_number() OVER (PARTITION BY cca3 ORDER BY fetched_at) = 1 AS starts
+  FROM versions)
+SELECT cca3, name, cca2, region, subregion, population, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY cca3 ORDER BY fetched_at) AS valid_to
+FROM starts WHERE starts"""
+
 COUNTRY_REGION_POPULATION_SQL = f"""WITH {_COUNTRY_CTE},
 latest AS (
   SELECT cca3, region, subregion, population FROM flat WHERE cca3 IS NOT NULL

@@ -172,6 +172,33 @@ def order_mart_checks(
     ]
 
 
+def revenue_by_nation_monthly(facts: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Orders, customers and revenue of the order facts per month and nation of the customer.
+
+    The facts become one row per customer and month before they meet the customers. Orders without a
+    date, customer or nation form groups of their own, so all orders are counted.
+    """
+    months = facts.groupBy("customer_key", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("gross_item_sales_amount").alias("gross"),
+        F.sum("item_discount_amount").alias("discount"),
+    )
+    names = nation.groupBy(F.col("n_nationkey").alias("c_nationkey")).agg(F.min("n_name").alias("nation"))
+    nations = customer.select(F.col("c_custkey").alias("customer_key"), "c_nationkey").join(names, "c_nationkey", "left")
+    gross, discount = (F.sum(c).cast("decimal(38,2)") for c in ("gross", "discount"))
+    return (
+        months.join(nations, "customer_key", "left")
+        .groupBy("month", "nation")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.count("customer_key").alias("customers"),
+            gross.alias("gross_sales"),
+            discount.alias("discount_amount"),
+            (gross + discount).cast("decimal(38,2)").alias("net_sales"),
+        )
+    )
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     session.configure(spark)
     return tables.load(spark, tables_dir, "orders"), tables.load(spark, tables_dir, "lineitem")
@@ -216,6 +243,13 @@ def run_fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rebuilt(spark, facts, "fct_orders").orderBy(*_by_order_date())
 
 
+def run_revenue_by_nation_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per customer nation from the order fact table."""
+    orders, lineitem = _inputs(spark, tables_dir)
+    facts = fct_orders(stg_orders(orders), summarize_lines(stg_line_items(lineitem)), sort=False)
+    return revenue_by_nation_monthly(facts, tables.load(spark, tables_dir, "customer"), tables.load(spark, tables_dir, "nation"))
+
+
 def run_check_suite(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Report of the nine order-mart data tests over the tables under ``tables_dir``.
 
@@ -327,6 +361,15 @@ FROM o JOIN s ON o.order_key = s.order_key
 ORDER BY o.order_date NULLS LAST
 """
 
+REVENUE_BY_NATION_MONTHLY_SQL = f"""
+WITH f AS ({FCT_ORDERS_SQL}), n AS (SELECT n_nationkey, min(n_name) AS nation FROM nation GROUP BY 1)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, nation, count(*) AS orders, count(DISTINCT customer_key) AS customers,
+       CAST(sum(gross_item_sales_amount) AS DECIMAL(38,2)) AS gross_sales, CAST(sum(item_discount_amount) AS DECIMAL(38,2)) AS discount_amount,
+       CAST(sum(gross_item_sales_amount) + sum(item_discount_amount) AS DECIMAL(38,2)) AS net_sales
+FROM f LEFT JOIN customer ON c_custkey = customer_key LEFT JOIN n ON n_nationkey = c_nationkey
+GROUP BY 1, 2
+"""
+
 CHECK_SUITE_SQL = f"""
 WITH o AS ({STG_ORDERS_SQL}), f AS ({FCT_ORDERS_SQL}),
 tests AS (

@@ -389,6 +389,39 @@ def read_staging(spark: SparkSession, warehouse: MarketWarehouse) -> DataFrame:
     )
 
 
+def write_staging(payloads: DataFrame, warehouse: MarketWarehouse) -> None:
+    """Write the staging table of all accepted ``payloads``, with the landing each row comes from."""
+    staged = stage(coin_versions(payloads), keep=VERSION).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
+    tables.materialize(staged, warehouse.staging, partition_by=[PARTITION])
+
+
+def latest_snapshot(staged: DataFrame, facts: DataFrame) -> _dt.datetime | None:
+    """The latest minute that is both staged and stored, or else the latest staged one."""
+    minutes = staged.select("snapshot_ts").distinct().join(facts.select("snapshot_ts", F.lit(1).alias("stored")).distinct(), "snapshot_ts", "left")
+    found = minutes.agg(F.unix_micros(F.max_by("snapshot_ts", F.struct("stored", "snapshot_ts")))).first()[0]
+    return None if found is None else _dt.datetime.fromtimestamp(0, _dt.timezone.utc) + _dt.timedelta(microseconds=found)
+
+
+def reload_snapshot(spark: SparkSession, warehouse: MarketWarehouse, snapshot_ts: _dt.datetime | None = None) -> DataFrame:
+    """Derive the facts of one minute again from its staged rows, upsert them, and return that minute's facts.
+
+    Only the partition of the minute's date is read and written. Stored coins that are not staged, or
+    whose staged row breaks a rule, stay as they are. ``snapshot_ts`` defaults to ``latest_snapshot``.
+    """
+    staged = spark.read.schema(_with_version(STAGING_SCHEMA)).parquet(warehouse.staging)
+    stored = spark.read.schema(_with_partition(FACT_SCHEMA)).parquet(warehouse.facts)
+    if snapshot_ts is None:
+        snapshot_ts = latest_snapshot(staged, stored)
+        if snapshot_ts is None:
+            raise ValueError("nothing is staged, so no snapshot can be reloaded")
+    facts = typed_facts(derive_facts(at_snapshot(staged, snapshot_ts)), keep=[*VERSION, PARTITION])
+    upserts.upsert_table(
+        spark, warehouse.facts, _with_version(FACT_SCHEMA), facts, KEYS, ["symbol", "name", *MEASURES], PARTITION, version=VERSION
+    )
+    stored = spark.read.schema(_with_partition(FACT_SCHEMA)).parquet(warehouse.facts)
+    return at_snapshot(stored, snapshot_ts).select(*FACT_SCHEMA.fieldNames())
+
+
 # ---------------------------------------------------------------------------------------
 # Statistics over stored facts
 
@@ -609,6 +642,14 @@ def run_rate_facts_upsert(spark, tables_dir):
     return read_facts(spark, warehouse)
 
 
+def run_rate_snapshot_reload(spark, tables_dir):
+    """Stage every payload beside the stored facts, then reprocess the latest minute that both hold."""
+    warehouse = MarketWarehouse(session.new_run_dir(spark, "market_reload"))
+    seed_facts(spark, _facts(spark, tables_dir), warehouse)
+    write_staging(_payloads(spark, tables_dir), warehouse)
+    return reload_snapshot(spark, warehouse)
+
+
 def run_count_loaded(spark, tables_dir):
     return load_counts(_payloads(spark, tables_dir))
 

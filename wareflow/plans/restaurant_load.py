@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wareflow import session
 from wareflow.operators.joins import orphans
 from wareflow.plans.restaurant_schema import LOAD_ORDER, PRIMARY_KEYS, RELATIONSHIPS, REQUIRED, SCHEMAS, TEXT_LIMITS
-from wareflow.sources import tables
+from wareflow.sources import files, tables
 
 
 def _distinct_with_copies(name: str, raw: DataFrame) -> DataFrame:
@@ -149,6 +149,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def load_csv_exports(spark: SparkSession, exports_dir: str, target_dir: str) -> dict[str, DataFrame]:
+    """Turn the CSV exports of the nine tables into typed tables, with every row and value as exported.
+
+    ``exports_dir`` holds a folder of CSV files per table. A value that can't be read as its column's
+    declared type fails the load before its table is replaced. Nothing is judged, merged or dropped;
+    ``load_restaurant`` does that. Returns the written tables by name.
+    """
+    session.configure(spark)
+    for name, schema in SCHEMAS.items():
+        tables.materialize(files.read_csv(spark, f"{exports_dir}/{name}", schema), tables.table_path(target_dir, name))
+    return tables.load_tables(spark, target_dir, SCHEMAS)
+
+
 def run_restaurant_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the restaurant tables of ``tables_dir`` into a fresh folder; return the counts."""
     return load_restaurant(spark, tables_dir, session.new_run_dir(spark, "restaurant_load"))
