@@ -75,6 +75,20 @@ def top_n(
     return ranked.withColumn(rank_col, F.row_number().over(w))
 
 
+def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``, each row's place in the order of the whole table, from 1.
+
+    No task sees the whole table: rows are sorted into ranges and numbered within each from the end of
+    the one before. The ranges are checkpointed, so that every use sees the same ones.
+    """
+    session.checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*_cols(order_by)).withColumn("__range", F.spark_partition_id()).checkpoint()
+    earlier = F.coalesce(F.sum("__rows").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows")).select("__range", earlier.alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*_cols(order_by)))
+    return ranges.join(before, "__range").withColumn(name, F.col("__before") + place).drop("__range", "__before")
+
+
 def count_below(df: DataFrame, value: str) -> DataFrame:
     """Each distinct ``value`` with ``below``, the number of rows whose value is strictly lower.
 
