@@ -102,6 +102,21 @@ def test_only_a_whole_json_value_is_accepted(spark):
     assert valid == [True, False, False, False, False, False, True, False, True]
 
 
+def test_repeated_field_names_and_large_bodies(spark):
+    """The last of two values counts. A long valid body loads, one beyond the parser's limit raises an
+    error, and a long broken one is malformed."""
+    rows = spark.range(1)
+    twice = payloads.with_elements(rows.select(F.lit('[{"id":"a","id":"b"}]').alias("body")))
+    assert twice.select(payloads.text_at(F.col(payloads.ELEMENTS)[0], "$.id")).first()[0] == "b"
+    long = F.concat(F.lit("["), F.repeat(F.lit("1,"), F.lit(9_000_000)), F.lit("1]"))
+    assert payloads.with_elements(rows.select(long.alias("body"))).select(F.size(payloads.ELEMENTS)).first()[0] == 9_000_001
+    broken = rows.select(F.concat(F.repeat(F.lit("["), F.lit(1)), F.repeat(F.lit('"x",'), F.lit(5_000_000))).alias("body"))
+    assert payloads.with_elements(broken).where(F.col(payloads.DOC).isNull()).count() == 1
+    huge = F.concat(F.lit('["'), F.repeat(F.lit("x"), F.lit(140_000_000)), F.lit('"]'))
+    with pytest.raises(Exception, match="too large to parse"):
+        payloads.with_elements(rows.select(huge.alias("body"))).select(F.col(payloads.DOC).isNull()).collect()
+
+
 def test_mean_of_tiny_prices_is_not_cut_off(spark):
     day = _dt.datetime(2024, 1, 1)
     rows = [("c", "c", "C", day + _dt.timedelta(hours=h), Decimal(p)) for h, p in ((1, "1E-8"), (2, "2E-8"), (3, "2E-8"))]

@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # An object may name a field twice; the last value counts, as in most JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

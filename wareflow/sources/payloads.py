@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Text from this length on can be valid JSON and still be more than a VARIANT holds.
+LARGE_TEXT = 2**24
+
 DOC = "__doc"
 ELEMENTS = "__elements"
 
@@ -19,11 +22,19 @@ def with_elements(payloads: DataFrame, body: str = "body") -> DataFrame:
     elements, null when the document is not a JSON array).
 
     The parser ignores what follows the first value. A body is one whole value only if it is a
-    single element between brackets and a single member between braces."""
+    single element between brackets and a single member between braces.
+
+    A valid body that is too large for VARIANT raises an error, so that it isn't taken for malformed.
+    """
     in_array = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(body), F.lit("}")))
     single = (F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1) & in_object.isNotNull()
-    return payloads.withColumn(DOC, F.when(single, F.try_variant_get(in_array, "$[0]", "variant"))).withColumn(
+    as_texts = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>", {"maxStringLen": str(2**31 - 1)})
+    too_large = F.concat(F.lit("a response is valid JSON but too large to parse, characters: "), F.length(body).cast("string"))
+    doc = F.when(single, F.try_variant_get(in_array, "$[0]", "variant")).when(
+        (F.length(body) >= LARGE_TEXT) & in_array.isNull() & as_texts.isNotNull(), F.raise_error(too_large).cast("variant")
+    )
+    return payloads.withColumn(DOC, doc).withColumn(
         ELEMENTS, F.try_variant_get(F.col(DOC), "$", "array<variant>")
     )
 
