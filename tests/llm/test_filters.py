@@ -127,3 +127,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     )
     assert [ann.text[a["from"] : a["to"]] for a in ann.trained] == ["Hi < |end|><|end|>"]
     assert found[1, "unknown", 0].trained == []
+
+
+def test_long_dialogues_keep_their_system_turns_and_bounded_parts(spark):
+    """A dialogue made up for the test: 150 turns with a number and 300 without."""
+    tasks.configure(spark)
+    turns = [(1, 0, "system", "Be brief."), *((1, k, "ab"[k % 2], f"turn {k}") for k in range(1, 150)), *((1, None, "a", f"loose {k}") for k in range(300))]
+    df = spark.createDataFrame(turns + [(2, 0, "a", "alone"), (2, 0, "a", "alone")], "conv_id long, turn long, role string, text string")
+    rows = perspectives.render_perspectives(df).where("speaker = 'a'").collect()
+    long = {row.part: row for row in rows if row.conv_id == 1}
+    assert [long[k].n_turns for k in (0, 1, 2)] == [64, 65, 150 - 128 + 1]
+    assert all(row.text.startswith("<|start|>system<|header_end|>Be brief.<|end|>") for row in long.values())
+    loose = [row for part, row in long.items() if part < 0]
+    assert len(loose) == 5 and sum(row.n_turns - 1 for row in loose) == 300 and max(row.n_turns for row in loose) < 100
+    assert "".join(row.text[start:end] for row in (long[0], long[1], long[2]) for start, end in row.trained) == "".join(f"turn {k}<|end|>" for k in range(2, 150, 2))
+    assert [(row.part, row.n_turns) for row in rows if row.conv_id == 2] == [(0, 1)]
+    assert perspectives.render_perspectives(df.limit(0)).count() == 0

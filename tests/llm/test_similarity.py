@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from wareflow.llm import class_model, jaccard_join, neighbour_graph, tasks
+from wareflow.llm import class_model, hashing, jaccard_join, neighbour_graph, tasks
 
 
 def _shingles(text):
@@ -76,3 +76,38 @@ def test_base_score_is_exact_and_the_model_beats_it(spark):
         assert abs(row.base_score - base) < 1e-6
         assert (row.n_tokens, row.n_known) == (len(tokens[row.doc_id]), sum(counts[t] > 0 for t in tokens[row.doc_id]))
     assert sum(row.score for row in rows if row.held_out) > sum(row.base_score for row in rows if row.held_out)
+
+
+def test_class_model_of_few_short_texts(spark):
+    tasks.configure(spark)
+    docs = spark.createDataFrame([(1, "a b"), (2, "c"), (None, None)], "doc_id long, text string")
+    rows = class_model.score_texts(docs).collect()
+    assert sorted(row.n_tokens for row in rows) == [1, 2, 3]
+    assert all(-60 < row.score < 0 and -60 < row.base_score < 0 for row in rows)
+    assert class_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_class_model_shares_out_all_probability_and_scores_word_by_word(spark, scratch):
+    """Sentences made up for the test: who acts is followed by what they do, whichever words these are."""
+    tasks.configure(spark)
+    chosen = random.Random(4)
+    texts = [" ".join(f"who{chosen.randrange(20)} does{chosen.randrange(20)}" for _ in range(6)) + f" once{k}" for k in range(300)]
+    training = spark.createDataFrame([(text,) for text in texts], "text string")
+    vocabulary = class_model._vocabulary(training, f"{scratch}/{random.random()}")
+    model = class_model.learn(training, vocabulary)
+    shares = 10 ** (model.follows[model.of] + model.within[:, None])  # the last row is the class of rare words
+    assert np.allclose(shares.sum(axis=0), 1)
+
+    classes = dict(zip(model.words.tolist(), model.of.tolist()))
+    who, does = ({classes[int(hashing.word_hashes(f"{kind}{k}")[0])] for k in range(20)} for kind in ("who", "does"))
+    assert not who & does
+
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts)] + [(900, "who1 does2")], "doc_id long, text string")
+    learnt = docs.where(~class_model.held_out(F.col("doc_id")))
+    model = class_model.learn(learnt.select("text"), class_model._vocabulary(learnt.select("text"), f"{scratch}/{random.random()}"))
+    place, expected, before = {int(word): k for k, word in enumerate(model.words)}, 0.0, int(class_model.END)
+    for word in class_model.tokens("who1 does2").tolist():
+        expected += model.follows[model.of[place[word]], model.of[place[before]]] + model.within[place[word]]
+        before = word
+    found = class_model.score_texts(docs).where("doc_id = 900").first()
+    assert abs(found.score - expected) < 1e-6 and found.n_known == 3

@@ -1,9 +1,10 @@
 """A Brown class language model: classes of words predict each other, and words within their class.
 
-Exchange clustering sorts the most frequent words into classes so that a word's class tells most about
-the class after it. All other frequent words then join the class that follows the same words, and all
-rare ones form a class of their own. A text's probability is the product, over its words and one end,
-of the class after the last anchor word (one of the clustered ones) and the word within its class.
+Exchange clustering sorts the most frequent words, the anchors, into classes so that a word's class tells
+most about the class after it. All frequent words are then counted after each class and exchanged: each
+moves to the class that best explains what it follows. The rare words form a class of their own. A text's
+probability is the product, over its words and one end, of the word's class after that of the word before
+it, and the word within its class.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from wareflow.sources import tables
 
 CLASSES = 24
 
-# Words that exchange clustering moves between classes, and its sweeps.
-ANCHORS, SWEEPS = 1_500, 5
+# Words that start the classes, their sweeps, and the later sweeps in which all frequent words move.
+ANCHORS, SWEEPS, WORD_SWEEPS = 1_500, 5, 2
 
 # Words known to every worker, and how often they occur at least; all others are rare.
 FREQUENT, LEAST_FREQUENT = 100_000, 5
@@ -34,14 +35,13 @@ END = np.uint64(0)
 
 
 class Model(NamedTuple):
-    """``words`` (sorted hashes), their ``times``, class ``of`` each; ``anchor`` tells the class as history
-    or -1. ``follows`` and ``within`` are log10 probabilities of a class after a history and of a word in
-    its class; ``rare`` holds the rare words' discount, their total and the weight of unknown ones."""
+    """``words`` (sorted hashes), their ``times`` and class ``of`` each, the rare words' class last.
+    ``follows`` and ``within`` are log10 probabilities of a class after another and of a word in its class;
+    ``rare`` holds the rare words' discount, their total and the weight of unknown ones."""
 
     words: np.ndarray
     times: np.ndarray
     of: np.ndarray
-    anchor: np.ndarray
     follows: np.ndarray
     within: np.ndarray
     rare: tuple[float, float, float]
@@ -59,14 +59,40 @@ def tokens(text: str | None) -> np.ndarray:
 
 def _places(words: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Where each hash stands in the sorted ``words``, or their number for others."""
+    if not len(words):
+        return np.zeros(len(found), np.int64)
     at = np.minimum(np.searchsorted(words, found), len(words) - 1)
     return np.where(words[at] == found, at, len(words))
 
 
-def _histories(anchor: np.ndarray, start: int) -> np.ndarray:
-    """For each place, the last anchor value (not -1) before it; ``start`` before the first."""
-    last = np.maximum.accumulate(np.where(anchor >= 0, np.arange(1, len(anchor) + 1), 0))
-    return np.append(start, anchor)[np.append(0, last[:-1])]
+def _classes(words: np.ndarray, of: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Class of the word before each place; before the first stands an end."""
+    return np.append(of[_places(words, np.array([END]))], of[places[:-1]])
+
+
+def _counts_after(training: DataFrame, words: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """How often each of the ``words``, and the rare ones together, follow a word of each class.
+
+    Words whose class is -1 are passed over: the last one before them counts.
+    """
+    shared, width = training.sparkSession.sparkContext.broadcast((words, of)), CLASSES + 1
+
+    def count(counts: np.ndarray, texts: list) -> None:
+        words, of = shared.value
+        for text in texts:
+            places = _places(words, tokens(text))
+            before = _classes(words, of, places)
+            last = np.maximum.accumulate(np.where(before >= 0, np.arange(len(before)), 0))
+            np.add.at(counts, places * width + np.maximum(before[last], 0), 1)
+
+    return tasks.summed_arrays(training, count, (len(words) + 1) * width).reshape(-1, width).astype(float)
+
+
+def _exchange(after: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Move each word to the class whose words follow the same classes as it does; the rare ones stay."""
+    joint = np.array([after[of == k].sum(axis=0) for k in range(CLASSES)]) + after.sum(axis=0) / max(after.sum(), 1) + 1e-9
+    fit = after[:-1] @ np.log(joint / joint.sum(axis=1, keepdims=True)).T
+    return np.append(fit.argmax(axis=1), CLASSES)
 
 
 def _vocabulary(training: DataFrame, path: str) -> DataFrame:
@@ -125,37 +151,28 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 
 def learn(training: DataFrame, vocabulary: DataFrame) -> Model:
     """Learn the model from all texts of ``training`` (``text``) and their ``vocabulary``."""
-    share = training.sparkSession.sparkContext.broadcast
     top = vocabulary.where(F.col("times") >= LEAST_FREQUENT).orderBy(F.desc("times"), "word").limit(FREQUENT).toPandas()
     words, times = top.word.to_numpy().astype(np.int64).view(np.uint64), top.times.to_numpy().astype(np.int64)
     anchors = np.sort(words[:ANCHORS])
     size = len(anchors)
-    start = int(np.searchsorted(anchors, END)) if size and END in anchors else 0
-    known = share(anchors)
+    known = training.sparkSession.sparkContext.broadcast(anchors)
 
     def count_pairs(counts: np.ndarray, texts: list) -> None:
+        start = _places(known.value, np.array([END]))
         for text in texts:
-            places = _places(known.value, tokens(text))
+            places = np.append(start, _places(known.value, tokens(text)))
             places = places[places < size]
-            np.add.at(counts, np.append(start, places[:-1])[: len(places)] * size + places, 1)
-
-    of_anchor = exchange_classes(tasks.summed_arrays(training, count_pairs, size * size).reshape(size, size).astype(float))
+            np.add.at(counts, places[:-1] * size + places[1:], 1)
 
     order = np.argsort(words)
     words, times = words[order], times[order]
-    anchor = np.append(np.append(of_anchor, -1)[_places(anchors, words)] if size else np.empty(0, int), -1)
-    shared, first = share((words, anchor)), int(of_anchor[start]) if size else 0
-
-    def count_histories(counts: np.ndarray, texts: list) -> None:
-        words, anchor = shared.value
-        for text in texts:
-            places = _places(words, tokens(text))
-            np.add.at(counts, places * CLASSES + _histories(anchor[places], first), 1)
-
-    after = tasks.summed_arrays(training, count_histories, (len(words) + 1) * CLASSES).reshape(-1, CLASSES).astype(float)
-    joint = np.array([after[anchor == k].sum(axis=0) for k in range(CLASSES)]) + after.sum(axis=0) / max(after.sum(), 1) + 1e-9
-    fit = after[:-1] @ np.log(joint / joint.sum(axis=1, keepdims=True)).T
-    of = np.append(np.where(anchor[:-1] >= 0, anchor[:-1], fit.argmax(axis=1)), CLASSES)
+    of = np.array([CLASSES])
+    if size:
+        of_anchor = exchange_classes(tasks.summed_arrays(training, count_pairs, size * size).reshape(size, size).astype(float))
+        of = np.append(np.append(of_anchor, -1)[_places(anchors, words)], -1)
+        for _ in range(WORD_SWEEPS):
+            of = _exchange(_counts_after(training, words, of), of)
+    after = _counts_after(training, words, of)
 
     rare = vocabulary.agg(F.sum("times"), F.count("word"), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)).first()
     total, distinct = (rare[0] or 0) - times.sum(), rare[1] - len(words)
@@ -163,11 +180,11 @@ def learn(training: DataFrame, vocabulary: DataFrame) -> Model:
     discount = min(discount, 0.95)
     unknown = discount * distinct + 1
 
-    joint = np.array([after[of == k].sum(axis=0) for k in range(CLASSES + 1)])
+    joint = np.array([after[of == k].sum(axis=0) for k in range(CLASSES + 1)])  # [class, the one before it]
     overall = (joint.sum(axis=1) + 1) / (joint.sum() + CLASSES + 1)
     follows = np.log10((joint + 10 * overall[:, None]) / (joint.sum(axis=0) + 10))
     within = np.log10(times / np.bincount(of[:-1], times, CLASSES + 1)[of[:-1]])
-    return Model(words, times, of, anchor, follows, np.append(within, 0.0), (discount, float(total + 1), float(unknown)))
+    return Model(words, times, of, follows, np.append(within, 0.0), (discount, float(total + 1), float(unknown)))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -187,9 +204,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(doc_id, text):
         model, found = shared.value, tokens(text)
-        places = _places(model.words, found) if size else np.zeros(len(found), int)
-        history = _histories(model.anchor[places], model.anchor[0] if size and model.words[0] == END and model.anchor[0] >= 0 else 0)
-        value = float((model.follows[model.of[places], history] + model.within[places]).sum())
+        places = _places(model.words, found)
+        value = float((model.follows[model.of[places], _classes(model.words, model.of, places)] + model.within[places]).sum())
         known = places < size
         base = float(np.log10(model.times[places[known]] + 1.0).sum())
         words, times = np.unique(found[~known], return_counts=True)

@@ -32,22 +32,35 @@ def render_perspectives(turns: DataFrame, part_turns: int = 64) -> DataFrame:
     Returns one row per conversation, participant and part: ``conv_id``, ``speaker`` (who is the
     assistant here), ``part``, ``n_turns``, ``text`` and ``trained``, the character ranges (from, to,
     from 0, the end excluded) that the loss covers. Part k holds the turns numbered from
-    k * ``part_turns`` on, so a conversation of any length is cut into pieces of bounded size.
+    k * ``part_turns`` on, so a conversation of any length is cut into pieces of bounded size. Every
+    later part starts with the system turns of the first.
 
     The role names the speaker; system turns are shown to everyone and belong to nobody, so a
     conversation of these alone gives no rows. A null role is a speaker called ``unknown``, a null
-    text is empty, and turns without a number come last, in a part of their own. Repeated rows count
-    once. Rows without ``conv_id`` are conversations of one turn each.
+    text is empty. Turns without a number have parts of their own, numbered -1, -2 and so on, of about
+    ``part_turns`` turns in no order that means anything. Repeated rows count once. Rows without
+    ``conv_id`` are conversations of one turn each.
     """
+    # How many parts the unnumbered turns of a conversation need; a hash deals them out.
+    turns = turns.select("conv_id", "turn", "role", "text")
+    unnumbered = turns.where("turn is null and conv_id is not null")
+    needed = unnumbered.groupBy("conv_id").agg(F.ceil(F.count(F.lit(1)) / part_turns).alias("parts"))
+    turns = turns.where("turn is not null or conv_id is null").withColumn("parts", F.lit(1)).unionByName(unnumbered.join(needed, "conv_id"))
+    loose = -1 - F.pmod(F.xxhash64("role", "text"), F.col("parts"))
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
     said = turns.select(
         "conv_id",
         alone.alias("alone"),
-        F.floor(F.col("turn") / part_turns).alias("part"),
+        F.coalesce(F.floor(F.col("turn") / part_turns), loose).alias("part"),
         F.struct(F.col("turn"), F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"), _plain(F.col("text")).alias("text")).alias("said"),
     )
     parts = said.groupBy("conv_id", "alone", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"))
     speakers = said.where(F.col("said.speaker") != SYSTEM).select("conv_id", "alone", "said.speaker").distinct()
+    opening = said.where((F.col("said.speaker") == SYSTEM) & (F.col("part") == 0)).groupBy(F.col("conv_id").alias("opens"), F.col("alone").alias("opens_alone"))
+    opening = opening.agg(F.sort_array(F.collect_set("said")).alias("opening"))
+    opened = F.col("conv_id").eqNullSafe(F.col("opens")) & F.col("alone").eqNullSafe(F.col("opens_alone")) & (F.col("part") != 0)
+    whole = F.concat(F.coalesce("opening", F.array().cast(parts.schema["turns"].dataType)), "turns").alias("turns")
+    parts = parts.join(opening, opened, "left").select("conv_id", "alone", "part", whole)
     same = parts.conv_id.eqNullSafe(speakers.conv_id) & parts.alone.eqNullSafe(speakers.alone)
     sides = parts.join(speakers, same).select(parts.conv_id, "speaker", "part", "turns")
 
