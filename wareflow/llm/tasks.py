@@ -20,6 +20,9 @@ from wareflow import session
 # Rows and bytes handed to Python at once; keep a batch of very long texts within a worker's memory.
 BATCH_ROWS, BATCH_BYTES = "500", "16m"
 
+# Groups in which the tasks' count arrays are added up before the last sum.
+SUM_GROUPS = 12
+
 _State = TypeVar("_State")
 _kept: dict = {}
 
@@ -70,7 +73,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[tup
 
 def summed_arrays(df: DataFrame, count: Callable[[np.ndarray, list], None], size: int) -> np.ndarray:
     """Counts over the single column of ``df``: each task lets ``count`` add a batch's values to an
-    array of ``size`` zeros, and the tasks' arrays are added up in a tree."""
+    array of ``size`` zeros. The tasks' arrays are added up in groups, and only their sum reaches the
+    driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int32)
@@ -78,8 +82,12 @@ def summed_arrays(df: DataFrame, count: Callable[[np.ndarray, list], None], size
             count(counts, batch.column(0).to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
-    arrays = df.mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int32).astype(np.int64))
-    return arrays.treeAggregate(np.zeros(size, np.int64), np.add, np.add, depth=3)
+    def grouped(task: int, rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        return ((task % SUM_GROUPS, np.frombuffer(row.counts, np.int32).astype(np.int64)) for row in rows)
+
+    sums = df.mapInArrow(run, "counts binary").rdd.mapPartitionsWithIndex(grouped).reduceByKey(np.add, SUM_GROUPS)
+    total = sums.map(lambda group: (0, group[1])).reduceByKey(np.add, 1).values().collect()
+    return total[0] if total else np.zeros(size, np.int64)
 
 
 def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
