@@ -115,6 +115,52 @@ def test_page_text_keeps_the_article_only(spark):
     assert found[8].text == found[9].text == "" and found[8].n_chars == 0
 
 
+PAGES = "page_id long, url string, html string"
+
+
+def test_template_goes_where_no_tag_marks_the_article(spark):
+    """Made-up sites of plain blocks: each section of a site has a template of its own, longer than most stories."""
+    tasks.configure(spark)
+    section = "<div>Top of {0}</div><div>All about {0} since 1999, every day anew</div>{1}<div>Write to the {0} desk</div>"
+    stories = {(part, k): f"Story {k} of {part}." for part in ("news", "sport") for k in range(30)}
+    rows = [(k, f"http://a.b/{part}/{n}?x", section.format(part, f"<p>{story}</p>")) for k, ((part, n), story) in enumerate(stories.items())]
+    rows += [(100 + k, f"http://a.b/news/copy{k}", rows[3][2]) for k in range(40)]
+    marked = section.format("news", "<article>Story 9 of news.<p>Write to the news desk</article>")
+    rows += [(200, "http://a.b/news/9", marked), (201, "http://alone.b/", marked), (202, None, None), (203, None, "")]
+    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "'x' AS content", "1 AS host", "2 AS template")
+    expected = dict(enumerate(stories.values())) | {100 + k: "Story 3 of news." for k in range(40)} | {200: "Story 9 of news. Write to the news desk", 202: "", 203: ""}
+    for parts in (1, 7):
+        found = {row.page_id: row.text for row in page_text.extract_text(pages.repartition(parts)).collect()}
+        assert found.pop(201).startswith("Top of news All about")
+        assert found == expected
+    assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_versions_of_one_article_keep_their_text(spark):
+    tasks.configure(spark)
+    story = "".join(f"<p>Line {k} of a long story.</p>" for k in range(20_000))
+    rows = [(1, "http://a.b/x/1", f"<p>Top</p>{story}"), (2, "http://a.b/x/2", f"<p>Top</p>{story}<p>Mended.</p>"), (3, "http://a.b/y", "<p>Top</p><p>Another tale</p>")]
+    found = {row.page_id: row for row in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found[3].text == "Another tale" and found[2].text.endswith("story. Mended.")
+    assert all(found[k].text.startswith("Line 0 of") and found[k].text.count("Line") == 20_000 for k in (1, 2))
+
+
+def test_common_subsequence_is_a_longest_one():
+    def longest(a, b):
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
+        return table[-1][-1]
+
+    draw = random.Random(3)
+    pairs = [("decbebd", "caabced"), ("", "a"), ("a", "")] + [["".join(draw.choices("abcde", k=draw.randrange(30))) for _ in "ab"] for _ in range(300)]
+    for a, b in pairs:
+        places = page_text.common_subsequence(a, b)
+        left = iter(b)
+        assert places == sorted(set(places)) and len(places) == longest(a, b) and all(a[k] in left for k in places)
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     tasks.configure(spark)
     turns = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, None, "Late"), (2, 0, "system", "Alone"), (None, 0, "eve", "x")]

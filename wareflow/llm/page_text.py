@@ -1,24 +1,26 @@
 """Main text of web pages: what is left after comparing each page with its neighbour on the site.
 
-Pages of a host whose URL paths are close share their template. Sorted by host and path, each page is
-aligned with the one before it, line by line, by the longest common subsequence; lines outside the
-article that both have are template and go. Elements that never hold the article (menus, footers,
-forms, scripts and the like) are left out while reading the page.
+Pages of a host whose URL paths are close share their template. Each page is aligned, line by line, with
+the page of its host whose path is nearest, by their longest common subsequence; the lines that both have
+are template and go. Lines of an element that a page marks as its article stay, since articles share
+passages too. Elements that never hold the article (menus, footers, forms, scripts and the like) are left
+out while reading the page, since their words can change from page to page.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Hashable, Sequence
 from html.parser import HTMLParser
+from os.path import commonprefix
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareflow.llm import tasks
-from wareflow.llm.url_rules import address
+from wareflow.operators.windows import number_rows
 from wareflow.sources import tables
 
 LEFT_OUT = frozenset(
@@ -35,9 +37,12 @@ MARKS = frozenset(
 )
 _attribute_words = re.compile("[a-z]+").findall
 
-# Two pages with this share of their lines in common are copies, not two pages of one template.
+# Two pages with more than this share of their text in common may be versions of one article.
 COPY_SHARE = 0.5
 
+# Pages before and after a page, by host and path, among which its nearest are looked for.
+REACH = 2
+
 
 class _Reader(HTMLParser):
     """Collects the text lines of a page with whether each stands in an article."""
@@ -90,16 +95,100 @@ def read_lines(html: str | None) -> list[tuple[str, bool]]:
     return reader.lines
 
 
-def without_template(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> list[str]:
-    """The lines but for those outside an article that the neighbour has in the same order."""
-    texts, others = [line for line, _ in lines], [line for line, _ in neighbour]
-    if all(inside for _, inside in lines) or not others:
-        return texts
-    blocks = SequenceMatcher(None, texts, others, autojunk=False).get_matching_blocks()
-    shared = {k for block in blocks for k in range(block.a, block.a + block.size)}
-    if sum(len(texts[k]) for k in shared) > COPY_SHARE * sum(map(len, texts)):
-        return texts
-    return [line for k, (line, inside) in enumerate(lines) if inside or k not in shared]
+def _common_lengths(lines: Sequence[Hashable], others: Sequence[Hashable]) -> np.ndarray:
+    """Length of the longest common subsequence of ``lines`` and each beginning of ``others``.
+
+    One bit stands for each of ``others``; a cleared bit means that the length grows there.
+    """
+    places: dict[Hashable, int] = {}
+    for k, line in enumerate(others):
+        places[line] = places.get(line, 0) | 1 << k
+    every = (1 << len(others)) - 1
+    bits = every
+    for line in lines:
+        matched = bits & places.get(line, 0)
+        bits = (bits + matched | bits - matched) & every
+    grows = np.unpackbits(np.frombuffer((every ^ bits).to_bytes(len(others) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(grows[: len(others)], dtype=np.int64)])
+
+
+def common_subsequence(lines: Sequence[Hashable], others: Sequence[Hashable]) -> list[int]:
+    """Places in ``lines`` of a longest common subsequence with ``others``.
+
+    The lines are halved and ``others`` cut where the two parts have most in common, so that memory
+    stays in proportion to the lines.
+    """
+    if not lines or not others:
+        return []
+    if len(lines) == 1:
+        return [0] if lines[0] in others else []
+    half = len(lines) // 2
+    behind = _common_lengths(lines[half:][::-1], others[::-1])[::-1]
+    cut = int(np.argmax(_common_lengths(lines[:half], others) + behind))
+    return common_subsequence(lines[:half], others[:cut]) + [half + k for k in common_subsequence(lines[half:], others[cut:])]
+
+
+def shared_lines(lines: Sequence[Hashable], others: Sequence[Hashable]) -> set[int]:
+    """Places of the lines that ``others`` has in the same order."""
+    known, wanted = set(others), set(lines)
+    places = [k for k, line in enumerate(lines) if line in known]
+    return {places[k] for k in common_subsequence([lines[k] for k in places], [line for line in others if line in wanted])}
+
+
+def template_lines(
+    path: str, lines: Sequence[Hashable], sizes: Sequence[int], inside: Sequence[bool], neighbours: Sequence[tuple[str, Sequence[Hashable]]]
+) -> list[int]:
+    """Places of the lines outside an article that a page shares with the neighbour (path, lines) of the
+    nearest path.
+
+    If these are most of its text, the two may be versions of one article; then only lines that the
+    next nearest shares as well are template, and none if there is no other.
+    """
+    outside = {k for k, within in enumerate(inside) if not within}
+    if not outside or not neighbours:
+        return []
+    nearest = sorted(neighbours, key=lambda page: -len(commonprefix([path, page[0]])))
+    shared = outside & shared_lines(lines, nearest[0][1])
+    if sum(sizes[k] for k in shared) > COPY_SHARE * sum(sizes):
+        shared = shared & shared_lines(lines, nearest[1][1]) if len(nearest) > 1 else set()
+    return sorted(shared)
+
+
+def _part_of_url(pattern: str) -> Column:
+    return F.coalesce(F.regexp_extract("url", pattern, 1), F.lit(""))
+
+
+def find_templates(pages: DataFrame) -> DataFrame:
+    """The template lines of each different page: ``content`` and the lines' places, ``template``.
+
+    ``pages`` has ``content``, ``host``, ``path`` and ``html``. Equal pages of a host are one page, at the
+    first of their paths. Only the hashes of lines are sorted and joined. Pages without template lines
+    are left out.
+    """
+
+    def read(content, host, path, html):
+        lines = read_lines(html)
+        hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, _ in lines]
+        return content, host, path, hashes, [len(line) for line, _ in lines], [inside for _, inside in lines]
+
+    schema = "content long, host string, path string, lines array<long>, sizes array<int>, inside array<boolean>"
+    versions = tasks.map_rows(pages.select("content", "host", "path", "html"), read, schema)
+    single = versions.groupBy("content").agg(F.min(F.struct("host", "path", "lines", "sizes", "inside")).alias("page")).select("content", "page.*")
+    placed = number_rows(single, ["host", "path", "content"], "place")
+
+    own = F.struct("place", *single.columns).alias("page")
+    met = placed.select(F.explode(F.sequence(F.col("place") - REACH, F.col("place") + REACH)).alias("place"), own)
+
+    def compare(place, pages):
+        page = next((page for page in pages if page["place"] == place), None)
+        if not page:  # a place before the first page or after the last
+            return None, []
+        pages = sorted((other for other in pages if other is not page and other["host"] == page["host"]), key=lambda other: other["place"])
+        neighbours = [(other["path"], other["lines"]) for other in pages]
+        return page["content"], template_lines(page["path"], page["lines"], page["sizes"], page["inside"], neighbours)
+
+    compared = tasks.map_rows(met.groupBy("place").agg(F.collect_list("page")), compare, "content long, template array<int>")
+    return compared.where(F.size("template") > 0)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -107,45 +196,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Null and empty pages have an empty text.
     Pages without a URL are neighbours of each other; a host's only page is compared with none.
-    Repeated rows are copies and stay as they are.
+    Repeated rows and other equal pages of a host have the same text.
     """
-    kinds = f"page_id {tasks.type_of(pages, 'page_id')}, url string"
+    host, path = _part_of_url("://([^/?#]*)"), _part_of_url("://[^/?#]*([^?#]*)")
+    pages = pages.select("page_id", "url", "html", F.lower(host).alias("host"), path.alias("path"))
+    pages = pages.withColumn("content", F.xxhash64("host", "html"))
 
-    def read(page_id, url, html):
-        host, path = address(url)
-        lines = read_lines(html)
-        return page_id, url, host, path, [line for line, _ in lines], [inside for _, inside in lines]
-
-    lines = tasks.map_rows(
-        pages.select("page_id", "url", "html"), read, f"{kinds}, host string, path string, lines array<string>, inside array<boolean>"
-    )
-    schema = f"{kinds}, text string"
-    fields = tasks.arrow_schema(pages.sparkSession, schema)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each page against the one before it; the first of a host against the one after it."""
-        last_host, last_lines, waiting = None, [], None
-        for batch in batches:
-            rows = []
-            for page_id, url, host, _, texts, inside in zip(*(column.to_pylist() for column in batch.columns)):
-                page = list(zip(texts, inside))
-                if waiting:
-                    first_id, first_url, first = waiting
-                    rows.append((first_id, first_url, " ".join(without_template(first, page if host == last_host else []))))
-                    waiting = None
-                if host == last_host:
-                    rows.append((page_id, url, " ".join(without_template(page, last_lines))))
-                else:
-                    waiting = page_id, url, page
-                last_host, last_lines = host, page
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), fields)], schema=fields)
-        if waiting:
-            row = waiting[0], waiting[1], " ".join(line for line, _ in waiting[2])
-            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, fields)], schema=fields)
-
-    by_path = lines.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return by_path.mapInArrow(compare, schema).withColumn("n_chars", F.length("text").cast("long"))
+    def write(page_id, url, html, template):
+        gone = set(template or ())
+        return page_id, url, " ".join(line for k, (line, _) in enumerate(read_lines(html)) if k not in gone)
+
+    found = pages.select("page_id", "url", "html", "content").join(find_templates(pages), "content", "left").drop("content")
+    texts = tasks.map_rows(found, write, f"page_id {tasks.type_of(pages, 'page_id')}, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def run_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
