@@ -9,6 +9,7 @@ out while reading the page, since their words can change from page to page.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Hashable, Sequence
 from html.parser import HTMLParser
@@ -135,21 +136,15 @@ def shared_lines(lines: Sequence[Hashable], others: Sequence[Hashable]) -> set[i
     return {places[k] for k in common_subsequence([lines[k] for k in places], [line for line in others if line in wanted])}
 
 
-def template_lines(
-    path: str, lines: Sequence[Hashable], sizes: Sequence[int], inside: Sequence[bool], neighbours: Sequence[tuple[str, Sequence[Hashable]]]
-) -> list[int]:
-    """Places of the lines outside an article that a page shares with the neighbour (path, lines) of the
-    nearest path.
+def template_lines(path: str, lines: Sequence[Hashable], sizes: Sequence[int], total: int, neighbours: Sequence[tuple[str, Sequence[Hashable]]]) -> list[int]:
+    """Places of the lines that a page shares with the neighbour (path, lines) of the nearest path.
 
-    If these are most of its text, the two may be versions of one article; then only lines that the
-    next nearest shares as well are template, and none if there is no other.
+    If these are most of the page's ``total`` text, the two may be versions of one article; then only
+    lines that the next nearest shares as well are template, and none if there is no other.
     """
-    outside = {k for k, within in enumerate(inside) if not within}
-    if not outside or not neighbours:
-        return []
     nearest = sorted(neighbours, key=lambda page: -len(commonprefix([path, page[0]])))
-    shared = outside & shared_lines(lines, nearest[0][1])
-    if sum(sizes[k] for k in shared) > COPY_SHARE * sum(sizes):
+    shared = shared_lines(lines, nearest[0][1]) if nearest else set()
+    if sum(sizes[k] for k in shared) > COPY_SHARE * total:
         shared = shared & shared_lines(lines, nearest[1][1]) if len(nearest) > 1 else set()
     return sorted(shared)
 
@@ -159,7 +154,8 @@ def _part_of_url(pattern: str) -> Column:
 
 
 def find_templates(pages: DataFrame) -> DataFrame:
-    """The template lines of each different page: ``content`` and the lines' places, ``template``.
+    """The template lines of each different page: ``content`` and ``template``, the lines' places among
+    those outside an article.
 
     ``pages`` has ``content``, ``host``, ``path`` and ``html``. Equal pages of a host are one page, at the
     first of their paths. Only the hashes of lines are sorted and joined. Pages without template lines
@@ -168,12 +164,13 @@ def find_templates(pages: DataFrame) -> DataFrame:
 
     def read(content, host, path, html):
         lines = read_lines(html)
-        hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, _ in lines]
-        return content, host, path, hashes, [len(line) for line, _ in lines], [inside for _, inside in lines]
+        outside = [line for line, inside in lines if not inside]
+        hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in outside]
+        return content, host, path, hashes, list(map(len, outside)), sum(len(line) for line, _ in lines)
 
-    schema = "content long, host string, path string, lines array<long>, sizes array<int>, inside array<boolean>"
+    schema = "content long, host string, path string, lines array<long>, sizes array<int>, total long"
     versions = tasks.map_rows(pages.select("content", "host", "path", "html"), read, schema)
-    single = versions.groupBy("content").agg(F.min(F.struct("host", "path", "lines", "sizes", "inside")).alias("page")).select("content", "page.*")
+    single = versions.groupBy("content").agg(F.min(F.struct("host", "path", "lines", "sizes", "total")).alias("page")).select("content", "page.*")
     placed = number_rows(single, ["host", "path", "content"], "place")
 
     own = F.struct("place", *single.columns).alias("page")
@@ -185,7 +182,7 @@ def find_templates(pages: DataFrame) -> DataFrame:
             return None, []
         pages = sorted((other for other in pages if other is not page and other["host"] == page["host"]), key=lambda other: other["place"])
         neighbours = [(other["path"], other["lines"]) for other in pages]
-        return page["content"], template_lines(page["path"], page["lines"], page["sizes"], page["inside"], neighbours)
+        return page["content"], template_lines(page["path"], page["lines"], page["sizes"], page["total"], neighbours)
 
     compared = tasks.map_rows(met.groupBy("place").agg(F.collect_list("page")), compare, "content long, template array<int>")
     return compared.where(F.size("template") > 0)
@@ -203,8 +200,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("content", F.xxhash64("host", "html"))
 
     def write(page_id, url, html, template):
-        gone = set(template or ())
-        return page_id, url, " ".join(line for k, (line, _) in enumerate(read_lines(html)) if k not in gone)
+        gone, outside = set(template or ()), itertools.count()
+        return page_id, url, " ".join(line for line, inside in read_lines(html) if inside or next(outside) not in gone)
 
     found = pages.select("page_id", "url", "html", "content").join(find_templates(pages), "content", "left").drop("content")
     texts = tasks.map_rows(found, write, f"page_id {tasks.type_of(pages, 'page_id')}, url string, text string")
