@@ -60,6 +60,27 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 36
 
 
+def test_graph_keeps_detail_beside_a_huge_vector(spark):
+    tasks.configure(spark)
+    vectors = np.random.default_rng(5).normal(size=(600, 8))
+    vectors[0] *= 1e6
+    graph = neighbour_graph.neighbour_graph(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "node long, vector array<double>"))
+    found = {(row.node, row.other) for row in graph.collect()}
+    distance = np.square(vectors[:, None] - vectors[None]).sum(axis=2)
+    np.fill_diagonal(distance, np.inf)
+    nearest = np.argsort(distance, axis=1)[:, :10]
+    assert np.mean([(k, int(other)) in found for k in range(1, 600) for other in nearest[k]]) > 0.9
+
+
+def test_neighbours_of_an_empty_table_and_with_clashing_columns(spark):
+    tasks.configure(spark)
+    rows = [(k, [float(k), 1.0], -k, "x", 0.5) for k in range(5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, node int, vector string, score double")
+    found = neighbour_graph.nearest_neighbours(table, F.col("vec_id") == 0)
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(0, k, k, float(k)) for k in range(1, 5)]
+    assert neighbour_graph.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
 def test_base_score_is_exact_and_the_model_beats_it(spark):
     tasks.configure(spark)
     rng = random.Random(4)

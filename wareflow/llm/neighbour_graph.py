@@ -3,8 +3,9 @@
 The graph starts from blocks of vectors that lie on the same side of random planes. Then each vector
 introduces its neighbours to each other, in repeated Spark joins, because a neighbour's neighbour is
 likely a neighbour. A query walks the graph from where it stands, always on to the neighbours of the
-nearest vectors found. The graph is built on vectors rounded to one byte per component; the distances
-of a search are those of the original vectors, in double precision.
+nearest vectors found. The graph is built on vectors rounded to one byte per component, each in steps
+of its own size, so that short vectors keep their detail beside long ones. The distances of a search
+are those of the original vectors, in double precision.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ PLANE_SETS, PLANES, BLOCK = 4, 16, 256
 # Vectors that a search keeps in view, and its steps.
 BEAM, SEARCH_STEPS = 250, 5
 
-# Vectors from which the planes' centre and the rounding are taken.
-SCALE_SAMPLE = 5_000
+# Accuracy of the median of each component, around which the planes and the rounding are centred.
+MEDIAN_ACCURACY = 100
+
+# Bytes of a rounded vector that hold its step; one byte per component follows.
+STEP_BYTES = 4
 
 
 def usable(vector: str) -> Column:
@@ -50,6 +54,18 @@ def _nearest(pairs: DataFrame, count: int) -> DataFrame:
     return single.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= count).drop("rank")
 
 
+def _rounded(vector: np.ndarray) -> bytes:
+    """A vector as its step, the 127th part of its largest component, and the steps in each component."""
+    step = np.float32(max(np.abs(vector).max() / 127, np.finfo(np.float32).tiny))
+    return step.tobytes() + np.clip(np.rint(vector / step), -127, 127).astype(np.int8).tobytes()
+
+
+def _vectors(codes: list[bytes]) -> np.ndarray:
+    """The matrix of rounded vectors, one per row."""
+    found = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1)
+    return found[:, STEP_BYTES:] * found[:, :STEP_BYTES].copy().view(np.float32)
+
+
 def _pairs_within(ids: np.ndarray, codes: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each vector's nearest others of a small set, where nearer than its reach."""
     squares = (codes * codes).sum(axis=1)
@@ -77,8 +93,7 @@ def _first_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
     places = 1 << np.arange(PLANES)
 
     def sides(node: int, code: bytes) -> tuple[int, bytes, list[int]]:
-        vector = np.frombuffer(code, np.int8).astype(np.float32)
-        return node, code, ((vector @ planes > 0) @ places).tolist()
+        return node, code, ((_vectors([code])[0] @ planes > 0) @ places).tolist()
 
     sorted_by_side = (
         tasks.map_rows(nodes, sides, "node long, code binary, sides array<int>")
@@ -91,7 +106,7 @@ def _first_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            codes = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int8).reshape(len(ids), -1).astype(np.float32)
+            codes = _vectors(batch.column(1).to_pylist())
             blocks = [slice(k, k + BLOCK) for k in range(0, len(ids), BLOCK)]
             yield _pairs_batch([_pairs_within(ids[b], codes[b], np.full(len(ids[b]), np.inf), GRAPH_DEGREE) for b in blocks])
 
@@ -112,7 +127,7 @@ def _introduce(graph: DataFrame, nodes: DataFrame) -> DataFrame:
             values, bounds = lists.flatten(), lists.offsets.to_numpy()
             bounds = bounds - bounds[0]
             ids, reach = values.field("node").to_numpy(), values.field("reach").to_numpy()
-            codes = np.frombuffer(b"".join(values.field("code").to_pylist()), np.int8).reshape(len(ids), -1).astype(np.float32)
+            codes = _vectors(values.field("code").to_pylist())
             parts = [_pairs_within(ids[a:b], codes[a:b], reach[a:b], KEPT_INTRODUCTIONS) for a, b in zip(bounds[:-1], bounds[1:])]
             yield _pairs_batch(parts)
 
@@ -125,14 +140,13 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
     Returns ``node``, ``other`` and ``distance``, the squared distance of the rounded vectors.
     """
     session.checkpoint_root(vectors.sparkSession)
-    sample = np.array([row.vector for row in vectors.select("vector").take(SCALE_SAMPLE)], float)
-    if len(sample) == 0:
+    medians = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.percentile_approx("col", 0.5, MEDIAN_ACCURACY).alias("median"))
+    centre = np.array([row.median for row in medians.orderBy("pos").collect()], float)
+    if len(centre) == 0:
         return vectors.sparkSession.createDataFrame([], _PAIRS)
-    centre = sample.mean(axis=0)
-    scale = 127 / max(np.abs(sample - centre).max(), 1e-300)
 
     def code(node: int, vector: list[float]) -> tuple[int, bytes]:
-        return node, np.clip(np.rint((np.array(vector) - centre) * scale), -127, 127).astype(np.int8).tobytes()
+        return node, _rounded(np.array(vector) - centre)
 
     nodes = tasks.map_rows(vectors.select("node", "vector"), code, "node long, code binary").checkpoint()
     graph = _first_graph(nodes, len(centre)).checkpoint()
