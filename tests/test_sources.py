@@ -134,6 +134,36 @@ def test_upsert_overwrites_nulls_and_keeps_other_partitions(spark, scratch):
     assert (got["z"]["price"], got["z"]["inserted_at"]) == (9, "other")
 
 
+def test_upsert_rewrites_only_partitions_that_change(spark, scratch):
+    schema = "k string, d date, price int, seen int"
+    path = os.path.join(_dir(scratch, "unchanged"), "t.parquet")
+    days = [_dt.date(2024, 1, day) for day in (1, 2, 3)]
+    stored = spark.createDataFrame([("a", days[0], 1, 5), ("a", days[1], None, 5), ("a", days[2], 1, 5)], schema)
+    tables.materialize(stored, path, partition_by=["d"])
+
+    def files():
+        return {day: sorted(os.listdir(f"{path}/d={day}")) for day in days}
+
+    before = files()
+    older = spark.createDataFrame([("a", days[2], 7, 4)], schema)
+    upserts.upsert_table(spark, path, stored.schema, stored.union(older).where("price is null or seen = 4"), ["k", "d"], ["price"], "d", version=["seen"])
+    assert files() == before
+    corrected = spark.createDataFrame([("a", days[0], 1, 5), ("a", days[1], 2, 5), ("b", days[2], 3, 1)], schema)
+    upserts.upsert_table(spark, path, stored.schema, corrected, ["k", "d"], ["price"], "d", version=["seen"])
+    assert [day for day in days if files()[day] != before[day]] == days[1:]
+    got = {(r.k, r.d, r.price) for r in spark.read.schema(schema).parquet(path).collect()}
+    assert got == {("a", days[0], 1), ("a", days[1], 2), ("a", days[2], 1), ("b", days[2], 3)}
+
+
+def test_a_body_is_json_only_as_one_whole_value(spark):
+    whole = ["[1]", " [1, 2] ", "{}", "7", '"a]"', "null", '[{"a": 1, "a": 2}]']
+    broken = [None, "", " ", "[1", "[1] 2", "1, 2", "1] x", "1, 2] x", "{} {}", '"a', "[1],", ",[1]"]
+    rows = [(body, body in whole) for body in whole + broken]
+    parsed = payloads.with_elements(spark.createDataFrame(rows, "body string, whole boolean"))
+    found = {r.body: r.found for r in parsed.select("body", F.col(payloads.DOC).isNotNull().alias("found")).collect()}
+    assert found == dict(rows)
+
+
 def test_column_helpers(spark):
     df = spark.createDataFrame(
         [("2.5",), ("1e-9",), ("abc",), ("NaN",), ("Infinity",), ("",), (None,), ("-0.000000125",)], "t string"

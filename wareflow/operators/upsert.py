@@ -24,6 +24,44 @@ def update_columns(df: DataFrame, assignments: dict[str, Column]) -> DataFrame:
     return df.withColumns(assignments)
 
 
+def _matched(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str], how: str
+) -> tuple[DataFrame, Column, Column]:
+    """Stored rows (``__t_`` columns) joined with incoming ones (``__u_``), whether a row is stored, and
+    whether its incoming values count."""
+    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__t_present"))
+    u = updates.select(
+        *[F.col(c).alias(f"__u_{c}") for c in target.columns if c in updates.columns],
+        F.lit(True).alias("__u_present"),
+    )
+    cond = None
+    for k in keys:
+        clause = F.col(f"__t_{k}") == F.col(f"__u_{k}")
+        cond = clause if cond is None else cond & clause
+    incoming = F.col("__u_present").isNotNull()
+    stored = F.col("__t_present").isNotNull()
+    if version:
+        old, new = (F.struct(*[F.col(f"__{side}_{c}").alias(c) for c in version]) for side in "tu")
+        incoming = incoming & (~stored | (new >= old))
+    return t.join(u, cond, how), stored, incoming
+
+
+def changed_partitions(
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    update_cols: Sequence[str],
+    partition_col: str,
+    version: Sequence[str] = (),
+) -> list:
+    """The partitions in which ``merge`` would add a row or change one."""
+    joined, stored, incoming = _matched(target, updates, keys, version, "right_outer")
+    differs = ~stored
+    for c in [*update_cols, *version]:
+        differs = differs | ~F.col(f"__t_{c}").eqNullSafe(F.col(f"__u_{c}"))
+    return [row[0] for row in joined.where(incoming & differs).select(f"__u_{partition_col}").distinct().collect()]
+
+
 def merge(
     target: DataFrame,
     updates: DataFrame,
@@ -44,22 +82,8 @@ def merge(
     if order_by:
         updates = latest_per_key(updates, list(keys), order_by)
     cols = target.columns
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t_present"))
-    u = updates.select(
-        *[F.col(c).alias(f"__u_{c}") for c in cols if c in updates.columns],
-        F.lit(True).alias("__u_present"),
-    )
-    cond = None
-    for k in keys:
-        clause = F.col(f"__t_{k}") == F.col(f"__u_{k}")
-        cond = clause if cond is None else cond & clause
-    joined = t.join(u, cond, "full_outer")
-    incoming = F.col("__u_present").isNotNull()
-    stored = F.col("__t_present").isNotNull()
-    if version:
-        old, new = (F.struct(*[F.col(f"__{side}_{c}").alias(c) for c in version]) for side in "tu")
-        incoming = incoming & (~stored | (new >= old))
-        update_cols = [*update_cols, *version]
+    joined, stored, incoming = _matched(target, updates, keys, version, "full_outer")
+    update_cols = [*update_cols, *version]
     out = []
     for c in cols:
         if c in keys:
@@ -89,12 +113,12 @@ def upsert_table(
 
     ``updates`` must carry ``partition_col``, a function of the key. One small job lists the
     touched partition values (dates) and checks that no incoming key is null; nothing is
-    written when one is. Only the touched partitions are read, merged and replaced, by a
-    dynamic partition overwrite: Spark writes the new partitions to a staging folder and
+    written when one is. Only touched partitions in which a row is new or changes are merged and
+    replaced, so a replay writes nothing. They are replaced by a dynamic partition overwrite: Spark writes the new partitions to a staging folder and
     swaps them in at commit, so reading the partitions being replaced is safe, and a failed
     job leaves them as they were.
     """
-    tables.ensure_table(spark, path, schema, [partition_col])
+    existed = tables.ensure_table(spark, path, schema, [partition_col])
     if order_by:
         updates = latest_per_key(updates, list(keys), order_by)
     updates = updates.select(*[c for c in schema.fieldNames() if c in updates.columns]).persist(
@@ -106,10 +130,14 @@ def upsert_table(
         if any(r["null_keys"] for r in touched):
             raise ValueError(f"refusing to upsert rows with a null key {list(keys)} into {path}")
         values = [r[partition_col] for r in touched]
+        stored = spark.read.schema(schema).parquet(path)
+        if existed and values:
+            touched_rows = stored.where(F.col(partition_col).isin(values))
+            values = changed_partitions(touched_rows, updates, keys, update_cols, partition_col, version)
         if not values:
             return
-        stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(values))
-        merged = merge(stored, updates, keys, update_cols, version=version).select(*schema.fieldNames())
+        changing = F.col(partition_col).isin(values)
+        merged = merge(stored.where(changing), updates.where(changing), keys, update_cols, version=version).select(*schema.fieldNames())
         tables.overwrite_partitions(merged, path, [partition_col])
     finally:
         updates.unpersist()

@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 )
 
 from wareflow import session
-from wareflow.functions.numeric import is_finite_positive, numeric_text
+from wareflow.functions.numeric import is_finite_positive, numeric_text, pct_deviation
 from wareflow.functions.text import clean_text, non_empty
 from wareflow.functions.time import as_date, hours_before
 from wareflow.operators import upsert as upserts
@@ -195,6 +195,11 @@ def coin_versions(payloads: DataFrame) -> DataFrame:
     return versions_of(flatten_payloads(payloads))
 
 
+def newest_measures(payloads: DataFrame) -> DataFrame:
+    """The newest version of each key in landing order, with the texts of its measures in place of ``raw``."""
+    return latest_per_key(versions_of(flatten_payloads(payloads).drop("raw")), KEYS, _landing_order())
+
+
 def _landing_order() -> list[Column]:
     return [F.col("landed_at"), F.col("payload_id")]
 
@@ -283,12 +288,11 @@ def load_counts(payloads: DataFrame) -> DataFrame:
     contributes ``valid - previous valid`` of its key, and a running sum of these changes
     over the payloads of the snapshot (in landing order) gives the count after every run.
     """
-    flat = flatten_payloads(payloads)
+    flat = flatten_payloads(payloads).drop("raw")
     accepted = flat.where(F.col("reason").isNull()).groupBy("payload_id").agg(
         F.first("snapshot_ts").alias("snapshot_ts"), F.first("landed_at").alias("landed_at")
     )
-    versions = versions_of(flat).select("payload_id", "landed_at", *KEYS, "symbol", "name", "raw")
-    judged = derive_facts(versions).select(
+    judged = derive_facts(versions_of(flat)).select(
         "payload_id", "landed_at", *KEYS, F.when(F.col("reason").isNull(), 1).otherwise(0).alias("valid")
     )
     per_key = Window.partitionBy(*KEYS).orderBy(*_landing_order())
@@ -336,13 +340,6 @@ def seed_facts(spark: SparkSession, stored: DataFrame, warehouse: MarketWarehous
     tables.materialize(rows, warehouse.facts, partition_by=[PARTITION])
 
 
-def _check_keys(df: DataFrame, what: str) -> None:
-    """Refuse to write rows with a null key (one aggregate over the incoming rows)."""
-    nulls = df.where(F.col("coin_id").isNull() | F.col("snapshot_ts").isNull()).limit(1).count()
-    if nulls:
-        raise ValueError(f"{what}: rows with a null key (coin_id, snapshot_ts)")
-
-
 def load_payloads(spark: SparkSession, payloads: DataFrame, warehouse: MarketWarehouse) -> None:
     """Load landed payloads into staging and facts (see the module notes).
 
@@ -390,8 +387,12 @@ def read_staging(spark: SparkSession, warehouse: MarketWarehouse) -> DataFrame:
 
 
 def write_staging(payloads: DataFrame, warehouse: MarketWarehouse) -> None:
-    """Write the staging table of all accepted ``payloads``, with the landing each row comes from."""
-    staged = stage(coin_versions(payloads), keep=VERSION).withColumn(PARTITION, as_date(F.col("snapshot_ts")))
+    """Write the staging table of all accepted ``payloads``, with the landing each row comes from.
+
+    A coin without a snapshot time fails the write, which leaves the former table in place.
+    """
+    day = F.coalesce(as_date(F.col("snapshot_ts")), F.raise_error(F.lit("staging: a row has no snapshot_ts")).cast("date"))
+    staged = stage(coin_versions(payloads), keep=VERSION).withColumn(PARTITION, day)
     tables.materialize(staged, warehouse.staging, partition_by=[PARTITION])
 
 
@@ -473,9 +474,6 @@ def rate_stats(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFr
         F.min("price").alias("min_price_24h"),
         F.max("price").alias("max_price_24h"),
     )
-    deviation = F.round(
-        F.try_divide(F.col("cur.price").cast("double") - F.col("avg_exact"), F.col("avg_exact")) * F.lit(100.0), 4
-    )
     return per_coin.select(
         "coin_id",
         F.col("cur.symbol").alias("symbol"),
@@ -485,7 +483,7 @@ def rate_stats(facts: DataFrame, as_of: _dt.datetime, hours: int = 24) -> DataFr
         F.col("avg_exact").alias("avg_price_24h"),
         "min_price_24h",
         "max_price_24h",
-        deviation.alias("deviation_pct_from_avg_24h"),
+        pct_deviation(F.col("cur.price"), F.col("avg_exact")).alias("deviation_pct_from_avg_24h"),
     )
 
 
@@ -610,28 +608,21 @@ def run_market_payload_rejects(spark, tables_dir):
     return spark.read.parquet(warehouse.quarantine)
 
 
-def _staged(spark, tables_dir) -> tuple[MarketWarehouse, DataFrame]:
+def run_stg_rates(spark, tables_dir):
     """Stage every accepted payload into an empty staging table; return it."""
     warehouse = MarketWarehouse(session.new_run_dir(spark, "market_staging"))
-    staged = stage(coin_versions(_payloads(spark, tables_dir)))
-    _check_keys(staged, "staging")
-    tables.materialize(staged.withColumn(PARTITION, as_date(F.col("snapshot_ts"))), warehouse.staging,
-                       partition_by=[PARTITION])
-    return warehouse, read_staging(spark, warehouse)
-
-
-def run_stg_rates(spark, tables_dir):
-    return _staged(spark, tables_dir)[1]
+    write_staging(_payloads(spark, tables_dir), warehouse)
+    return read_staging(spark, warehouse)
 
 
 def run_fct_rates(spark, tables_dir):
     """Facts derived from the staged rows of every accepted payload (nothing is written)."""
-    return rate_facts(stage(coin_versions(_payloads(spark, tables_dir))))
+    return rate_facts(newest_measures(_payloads(spark, tables_dir)))
 
 
 def run_stg_rates_rejects(spark, tables_dir):
     """Staged rows that yield no fact, with the first failed rule (nothing is written)."""
-    return staged_rejects(stage(coin_versions(_payloads(spark, tables_dir))))
+    return staged_rejects(newest_measures(_payloads(spark, tables_dir)))
 
 
 def run_rate_facts_upsert(spark, tables_dir):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Text from this length on can be valid JSON and still be more than a VARIANT holds.
 LARGE_TEXT = 2**24
 
+MARKED = "__marked"
 DOC = "__doc"
 ELEMENTS = "__elements"
 
@@ -21,29 +22,25 @@ def with_elements(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add ``__doc`` (the parsed body, null when malformed) and ``__elements`` (its array
     elements, null when the document is not a JSON array).
 
-    The parser ignores what follows the first value. A body is one whole value only if it is a
-    single element between brackets and a single member between braces.
+    The parser ignores what follows the first value, so the body is parsed as the first element of an
+    array whose second is the body's own hash. Only if that is found there is the body one whole value.
 
     A valid body that is too large for VARIANT raises an error, so that it isn't taken for malformed.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(body), F.lit("}")))
-    single = (F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1) & in_object.isNotNull()
+    mark = F.xxhash64(body)
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), mark.cast("string"), F.lit("]")))
+    payloads = payloads.withColumn(MARKED, parsed)
+    whole = F.try_variant_get(F.col(MARKED), "$[1]", "bigint") == mark
     as_texts = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>", {"maxStringLen": str(2**31 - 1)})
     too_large = F.concat(F.lit("a response is valid JSON but too large to parse, characters: "), F.length(body).cast("string"))
-    doc = F.when(single, F.try_variant_get(in_array, "$[0]", "variant")).when(
-        (F.length(body) >= LARGE_TEXT) & in_array.isNull() & as_texts.isNotNull(), F.raise_error(too_large).cast("variant")
+    doc = F.when(whole, F.try_variant_get(F.col(MARKED), "$[0]", "variant")).when(
+        (F.length(body) >= LARGE_TEXT) & F.col(MARKED).isNull() & as_texts.isNotNull(), F.raise_error(too_large).cast("variant")
     )
-    return payloads.withColumn(DOC, doc).withColumn(
+    return payloads.withColumn(DOC, doc).drop(MARKED).withColumn(
         ELEMENTS, F.try_variant_get(F.col(DOC), "$", "array<variant>")
     )
 
 
-def is_object(value: Column) -> Column:
-    """True when a VARIANT value is a JSON object."""
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
 def is_string(value: Column) -> Column:
     """True when a VARIANT value is a JSON string."""
     return F.schema_of_variant(value) == F.lit("STRING")

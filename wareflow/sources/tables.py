@@ -133,14 +133,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
-    """Create an empty table with ``schema`` at ``path`` when none exists yet."""
-    if not table_exists(spark, path):
-        empty = spark.createDataFrame([], schema)
-        writer = empty.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> bool:
+    """Create an empty table with ``schema`` at ``path`` when none exists yet; tell whether one did."""
+    if table_exists(spark, path):
+        return True
+    empty = spark.createDataFrame([], schema)
+    writer = empty.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return False
 
 
 def conform(df: DataFrame, schema: StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
