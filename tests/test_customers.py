@@ -55,6 +55,16 @@ def test_recommendations_leave_out_what_the_customer_has(spark, menu):
     assert [tuple(r) for r in baskets.dish_recommendations(lines, menu).collect()] == [(3, 1, "B", round(2 / 6**0.5, 6))]
 
 
+def test_more_customers_are_scored_in_more_tasks(spark, menu, monkeypatch):
+    monkeypatch.setattr(baskets, "LIKENESSES_PER_TASK", 500)
+    has = {who: "ab" if who % 2 else "a" for who in range(2000)}
+    lines = _lines(spark, [(None, who, item, 1, None) for who, items in has.items() for item in items])
+    found = baskets.dish_recommendations(lines, menu)
+    # 2,000 customers have A and 1,000 have B, each with one dish alike.
+    assert found.rdd.getNumPartitions() == 6
+    assert sorted(row.cust_id for row in found.collect()) == list(range(0, 2000, 2))
+
+
 def test_retention_follows_each_cohort(spark, menu):
     def day(month, d=1):
         return _dt.datetime(2024, month, d, 23)

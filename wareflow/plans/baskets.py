@@ -6,11 +6,17 @@ a customer is one short set of names. Equal sets are counted once, before any pa
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wareflow import session
 from wareflow.plans import restaurant
 
+# Likenesses that one task adds up to scores, about; this bounds its memory.
+LIKENESSES_PER_TASK = 4_000_000
+
 
 def _baskets(order_lines: DataFrame, menu_items: DataFrame, holder: str) -> DataFrame:
     """Per non-null ``holder`` (an order-line column): ``dishes``, its distinct item names in order."""
@@ -59,14 +65,24 @@ def dish_recommendations(order_lines: DataFrame, menu_items: DataFrame, n: int =
 
     Two dishes are alike by the customers that they share (the cosine of their customer sets). A dish
     scores the sum of its likeness to all dishes that the customer has. Ties go by name.
+
+    The customers' dishes and the likenesses are written first. A customer is scored within one task,
+    and the number of tasks follows from the likenesses to add up.
     """
-    customers = _baskets(order_lines, menu_items, "cust_id")
+    spark = order_lines.sparkSession
+    folder = session.new_run_dir(spark, "dish_recommendations")
+    _baskets(order_lines, menu_items, "cust_id").write.parquet(f"{folder}/customers")
+    customers = spark.read.parquet(f"{folder}/customers")
+    likeness = (F.col("together") / F.sqrt(F.col("with_a").cast("double") * F.col("with_b"))).alias("likeness")
     counts = _pair_counts(customers)
-    likeness = F.col("together") / F.sqrt(F.col("with_a").cast("double") * F.col("with_b"))
-    alike = counts.select(F.col("item_a").alias("dish"), F.col("item_b").alias("item_name"), likeness.alias("likeness"))
-    alike = alike.union(alike.select("item_name", "dish", "likeness"))
+    one_way = counts.select(F.col("item_a").alias("dish"), F.col("item_b").alias("item_name"), likeness, F.col("with_a").alias("holders"))
+    other_way = counts.select("item_b", "item_a", likeness, "with_b")
+    one_way.union(other_way).write.parquet(f"{folder}/alike")
+    alike = spark.read.parquet(f"{folder}/alike")
+    to_add = alike.agg(F.sum("holders")).first()[0] or 0
     scored = (
-        customers.select("cust_id", "dishes", F.explode("dishes").alias("dish"))
+        customers.repartition(math.ceil(to_add / LIKENESSES_PER_TASK) or 1, "cust_id")
+        .select("cust_id", "dishes", F.explode("dishes").alias("dish"))
         .join(alike, "dish")
         .where(~F.array_contains("dishes", F.col("item_name")))
         .groupBy("cust_id", "item_name")
