@@ -52,6 +52,15 @@ def test_csv_keeps_every_text_time_and_decimal(spark, scratch):
     assert sorted(files.read_csv(spark, path, df.schema).collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_csv_of_a_large_table_comes_in_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    path = _dir(scratch, "csv")
+    df = spark.range(35).coalesce(1)
+    files.write_csv(df, path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 4
+    assert sorted(files.read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 @pytest.mark.parametrize("line", ["1,1.234", "1,x", "x,1.00", "1", "1,2,3", "1.5,1", "1,123456789.00"])
 def test_csv_values_that_do_not_fit_fail_the_read(spark, scratch, line):
     path = _dir(scratch, "badcsv")

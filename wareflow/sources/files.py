@@ -23,6 +23,9 @@ FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }
 
+# Most rows of a written file. A file is read by one task, so this bounds the task, whatever the table's size.
+ROWS_PER_FILE = 500_000
+
 # Decimals are read this wide, so that digits beyond the declared scale are noticed.
 WIDE = DecimalType(38, 18)
 
@@ -51,5 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, fail_fast: bool
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header (full rebuild of ``path``); ``read_csv`` gives the same rows."""
-    df.write.mode("overwrite").options(**FORMAT).csv(path)
+    """Write ``df`` as CSV files with a header (full rebuild of ``path``); ``read_csv`` gives the same rows.
+
+    A large table comes in more files, not in larger ones.
+    """
+    df.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **FORMAT).csv(path)
