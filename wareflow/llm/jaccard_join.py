@@ -67,9 +67,8 @@ def _digest(docs: DataFrame, path: str) -> tuple[DataFrame, np.ndarray]:
     kind = tasks.arrow_schema(docs.sparkSession, schema).field("doc_id").type
     docs.select("doc_id", "text").mapInArrow(run, schema).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    counts = found.where("sketch is not null").select("sketch").rdd.map(lambda row: np.frombuffer(row.sketch, np.int32).astype(np.int64))
-    empty = np.zeros(SKETCH_SIZE, np.int64)
-    return found.where("sketch is null").drop("sketch"), counts.treeAggregate(empty, np.add, np.add, depth=3)
+    sketches = found.where("sketch is not null").select("sketch")
+    return found.where("sketch is null").drop("sketch"), tasks.sum_of_arrays(sketches, SKETCH_SIZE)
 
 
 def _prefix(shingles: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, int]:

@@ -73,8 +73,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[tup
 
 def summed_arrays(df: DataFrame, count: Callable[[np.ndarray, list], None], size: int) -> np.ndarray:
     """Counts over the single column of ``df``: each task lets ``count`` add a batch's values to an
-    array of ``size`` zeros. The tasks' arrays are added up in groups, and only their sum reaches the
-    driver."""
+    array of ``size`` zeros. Returns the sum of the tasks' arrays."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int32)
@@ -82,10 +81,17 @@ def summed_arrays(df: DataFrame, count: Callable[[np.ndarray, list], None], size
             count(counts, batch.column(0).to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
+    return sum_of_arrays(df.mapInArrow(run, "counts binary"), size)
+
+
+def sum_of_arrays(arrays: DataFrame, size: int) -> np.ndarray:
+    """The sum of the packed 32-bit arrays of ``size`` counts in the single column of ``arrays``. They are
+    added up in groups, and only their sum reaches the driver."""
+
     def grouped(task: int, rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
-        return ((task % SUM_GROUPS, np.frombuffer(row.counts, np.int32).astype(np.int64)) for row in rows)
+        return ((task % SUM_GROUPS, np.frombuffer(row[0], np.int32).astype(np.int64)) for row in rows)
 
-    sums = df.mapInArrow(run, "counts binary").rdd.mapPartitionsWithIndex(grouped).reduceByKey(np.add, SUM_GROUPS)
+    sums = arrays.rdd.mapPartitionsWithIndex(grouped).reduceByKey(np.add, SUM_GROUPS)
     total = sums.map(lambda group: (0, group[1])).reduceByKey(np.add, 1).values().collect()
     return total[0] if total else np.zeros(size, np.int64)
 
